@@ -73,7 +73,12 @@ def test_sort_transactions_order_and_rows(spark, data_root, dataset):
     assert list(got["position"]) == list(range(1, len(got) + 1))
     expected = duckdb_result((SQL_DIR / "sort_transactions.sql").read_text(), data_dir)
     cols = [c for c in got.columns if c != "position"]
-    assert sorted(map(repr, rows(got, cols))) == sorted(map(repr, rows(expected, cols)))
+
+    def canon(records):
+        # Nullable integer columns arrive as floats from one engine and ints from the other.
+        return sorted(repr(tuple(int(v) if isinstance(v, float) and v.is_integer() else v for v in r)) for r in records)
+
+    assert canon(rows(got, cols)) == canon(rows(expected, cols))
     keys = ["date_key", "contact_key", "received_at", "transaction"]
     ordered = rows(got, keys)
     want = rows(expected.sort_values("position"), keys)
