@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repurchase.functions.keys import canonical_key, checked_key, is_valid_key
+from repurchase.session import run_dir
 from repurchase.sources.tables import read_table
 
 TYPED_COLUMNS = (
@@ -84,3 +85,17 @@ def write_typed_log(raw: DataFrame, path: str) -> None:
     so no partial table is left behind.
     """
     type_log(raw, validate_keys=True).write.mode("overwrite").parquet(path)
+
+
+def load_transactions(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
+    """Type the ``purchase_log`` table of ``data_dir``, write it to ``table_path`` and read it back.
+
+    The write evaluates every key; one invalid key fails the job and nothing is
+    committed.
+    """
+    write_typed_log(read_table(spark, data_dir, "purchase_log"), table_path)
+    return spark.read.parquet(table_path).select(*TYPED_COLUMNS)
+
+
+def run_load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_transactions(spark, data_dir, f"{run_dir(spark, 'load_transactions')}/typed_log")

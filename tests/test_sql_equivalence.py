@@ -10,11 +10,14 @@ from pathlib import Path
 import pytest
 
 import repurchase
-from repurchase.operators import features, gap_series, ordering, profiles, quality, weekly
+from repurchase.operators import backtest, features, gap_series, ordering, profiles, quality, weekly
+from repurchase.plans import incremental, models
+from repurchase.sources import transactions
 
 from oracle import assert_same, duckdb_result, rows
 
-SQL_DIR = Path(repurchase.__file__).parent / "operators"
+LIB = Path(repurchase.__file__).parent
+SQL_DIR = LIB / "operators"
 
 CASES = [
     ("training_table", features.run_training_table, ["contact_key"]),
@@ -57,6 +60,25 @@ CASES = [
 ]
 
 
+OTHER_CASES = [
+    ("sources/load_transactions.sql", transactions.run_load_transactions, ["contact_key", "transaction", "date_key", "received_at", "total_revenue", "total_quantity", "is_online"]),
+    ("operators/training_tables_all_cutoffs.sql", backtest.run_training_tables_all_cutoffs, ["cutoff", "contact_key"]),
+    ("operators/scoring_features_all_dates.sql", backtest.run_scoring_features_all_dates, ["scoring_date", "contact_key"]),
+    ("operators/label_balance_per_cutoff.sql", backtest.run_label_balance_per_cutoff, ["cutoff"]),
+    ("plans/train_validation_split.sql", models.run_train_validation_split, ["contact_key"]),
+    ("plans/kfold_assign.sql", models.run_kfold_assign, ["contact_key"]),
+    ("plans/train_naive_bayes.sql", models.run_train_naive_bayes, ["label", "feature"]),
+    ("plans/feature_state_upsert.sql", incremental.run_feature_state_upsert, ["contact_key"]),
+]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("sql_file,job,key", OTHER_CASES, ids=[c[0].split("/")[1][:-4] for c in OTHER_CASES])
+def test_other_jobs_match_sql(spark, data_root, dataset, sql_file, job, key):
+    data_dir = os.path.join(data_root, dataset)
+    assert_same(job(spark, data_dir), (LIB / sql_file).read_text(), data_dir, key, rel=1e-7)
+
+
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,key", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql(spark, data_root, dataset, name, job, key):
