@@ -106,11 +106,14 @@ def estimator(name: str, n_rows: int | None = None, max_iter: int = 100, max_dep
 
 def fit(name: str, train: DataFrame, features: Sequence[str], **kwargs) -> PipelineModel:
     """Assemble ``features`` and fit the named model on ``train``."""
+    train = train.persist()
     counts = require_two_classes(train, "training part")
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     est = estimator(name, n_rows=sum(counts.values()), **kwargs)
     typed = train.withColumn(LABEL, F.col(LABEL).cast("double"))
-    return Pipeline(stages=[assembler, est]).fit(typed)
+    model = Pipeline(stages=[assembler, est]).fit(typed)
+    train.unpersist()
+    return model
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -197,6 +200,7 @@ def cross_validate(
 
 def naive_bayes_parameters(table: DataFrame, features: Sequence[str] = config.COMPAT_FEATURES) -> DataFrame:
     """Gaussian naive Bayes fitted on all rows: prior, mean and variance per class and feature."""
+    table = table.persist()
     stats = table.agg(*[F.var_pop(c).alias(c) for c in features]).collect()[0]
     if all((stats[c] or 0.0) == 0.0 for c in features):
         raise ValueError("every feature is constant; Gaussian naive Bayes is undefined")
@@ -206,6 +210,7 @@ def naive_bayes_parameters(table: DataFrame, features: Sequence[str] = config.CO
     theta = nb.theta.toArray()
     sigma = nb.sigma.toArray()
     present = sorted(class_counts(table))
+    table.unpersist()
     rows = []
     for i, label in enumerate(present):
         for j, name in enumerate(features):
@@ -219,7 +224,9 @@ def logistic_coefficients(
     table: DataFrame, features: Sequence[str] = config.COMPAT_FEATURES, max_iter: int = 1000
 ) -> DataFrame:
     """The penalised logistic regression fitted on all rows: intercept and weights."""
+    table = table.persist()
     model = fit("logistic_regression", table, features, max_iter=max_iter)
+    table.unpersist()
     lr = model.stages[-1]
     rows = [("intercept", float(lr.intercept))] + [
         (name, float(w)) for name, w in zip(features, lr.coefficients.toArray())

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repurchase.functions.keys import canonical_key, checked_key, is_valid_key
+from repurchase.functions.keys import is_valid_key, with_canonical_key
 from repurchase.session import run_dir
 from repurchase.sources.tables import read_table
 
@@ -45,14 +45,14 @@ def online_flag(raw: Column) -> Column:
 
 def type_log(raw: DataFrame, validate_keys: bool = True) -> DataFrame:
     """Type a raw log; with ``validate_keys`` an invalid key fails the job when evaluated."""
-    key = checked_key(F.col("contact_key")) if validate_keys else canonical_key(F.col("contact_key"))
+    raw = with_canonical_key(raw, "contact_key", validate_keys)
     core_q = F.col("core_quantity").cast("bigint")
     other_q = F.col("other_quantity").cast("bigint")
     core_r = F.col("core_revenue").cast("decimal(18,2)")
     other_r = F.col("other_revenue").cast("decimal(18,2)")
     received = F.col("received_at").cast("timestamp_ntz") if "received_at" in raw.columns else F.lit(None).cast("timestamp_ntz")
     return raw.select(
-        key.alias("contact_key"),
+        F.col("contact_key"),
         F.col("transaction").cast("string").alias("transaction"),
         F.col("date_key").cast("timestamp_ntz").alias("date_key"),
         online_flag(F.col("is_online")).alias("is_online"),
