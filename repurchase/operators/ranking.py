@@ -26,6 +26,9 @@ def top_k_with_ties(df: DataFrame, value: str, k: int, rank_col: str = "rank") -
     can be larger than another member, so ranks come from the result's
     distinct values, of which there are at most ``k``.
     """
+    shared_dir(df.sparkSession)
+    # The candidates are read twice (boundary, then rows above it); materialise them once.
+    df = df.checkpoint(eager=True)
     kth = df.select(value).where(F.col(value).isNotNull()).orderBy(F.desc(value)).limit(k)
     threshold = kth.agg(F.min(value).alias("t")).collect()[0]["t"]
     if threshold is None:
@@ -56,9 +59,9 @@ def competition_rank(df: DataFrame, group_cols: list[str], order: Column, rank_c
     counted per value, so a value shared by a third of all rows is one row in
     the sort; the ranks are joined back to the rows by value.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
-    keyed = df.withColumn("_order", order)
+    shared_dir(df.sparkSession)
+    # The rows are read twice (value counts, then the join back); materialise them once.
+    keyed = df.withColumn("_order", order).checkpoint(eager=True)
     counts = keyed.where(F.col("_order").isNotNull()).groupBy(*group_cols, "_order").agg(F.count(F.lit(1)).alias("_n"))
     ranged = (
         counts.repartitionByRange(*group_cols, "_order")
