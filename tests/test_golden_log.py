@@ -159,3 +159,43 @@ def test_row_order_changes_nothing(log):
     a = features.training_table(log)
     b = features.training_table(shuffled)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+HEADER = "contact_key;date_key;is_online;core_quantity;other_quantity;core_revenue;other_revenue"
+
+
+def test_csv_file_reads_by_header_name(spark, tmp_path, log):
+    from repurchase.sources.csv_files import read_transaction_csv
+
+    # Same rows, columns in another order, plus an unknown column.
+    order = [6, 0, 3, 2, 1, 5, 4]
+    names = HEADER.split(";")
+    lines = [";".join([names[i] for i in order] + ["store"])]
+    for line in RAW.splitlines():
+        f = line.split(";")
+        lines.append(";".join([f[i] for i in order] + ["S1"]))
+    (tmp_path / "log.csv").write_text("\n".join(lines) + "\n")
+    loaded = read_transaction_csv(spark, str(tmp_path / "log.csv"))
+    a = features.training_table(loaded)
+    b = features.training_table(log)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert loaded.where("is_online").count() == 7
+
+
+@pytest.mark.parametrize("bad", ["xyz;2021-12-01;N;1;0;1;0", "aaaaaaaa-0000-0000-0000-000000000000;junk;N;1;0;1;0"])
+def test_csv_file_with_a_bad_row_fails(spark, tmp_path, bad):
+    from pyspark.errors import PySparkException
+
+    from repurchase.sources.csv_files import read_transaction_csv
+
+    (tmp_path / "bad.csv").write_text(HEADER + "\n" + RAW.splitlines()[0] + "\n" + bad + "\n")
+    with pytest.raises(PySparkException):
+        read_transaction_csv(spark, str(tmp_path / "bad.csv")).collect()
+
+
+def test_empty_date_loads_as_null(spark, tmp_path):
+    from repurchase.sources.csv_files import read_transaction_csv
+
+    (tmp_path / "e.csv").write_text(HEADER + "\naaaaaaaa-0000-0000-0000-000000000000;;N;1;0;1;0\n")
+    rows = read_transaction_csv(spark, str(tmp_path / "e.csv")).collect()
+    assert len(rows) == 1 and rows[0]["date_key"] is None
