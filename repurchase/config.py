@@ -1,6 +1,6 @@
 """Default parameters of the repeat-purchase jobs.
 
-The dates are those of the project's reference scenario: training history ends
+The dates are those of the standard weekly scenario: training history ends
 at the cutoff (a Monday), the label looks at the following week, and the
 features for the predictions are built at the scoring date one week later.
 """

@@ -3,7 +3,7 @@
 Both variants read an array of distinct purchase days sorted newest first,
 ``d0 > d1 > d2 > d3``, and index it with ``get`` so a short array gives nulls.
 
-* compat: what the original batch job computes. The first gap is ``d0 - d1``;
+* compat: the definition the shipped model is trained on. The first gap is ``d0 - d1``;
   the second and third both measure back to ``d1``'s predecessor, ``d0 - d2``.
   Because the statistics are taken over one row per customer after the fill,
   the mean equals the first gap and the deviation is always the fill value.

@@ -1,6 +1,6 @@
 """Per-customer summaries over the whole log (no cutoff).
 
-These are the distributions the original analysis plotted, returned as
+These are the distributions analysts look at first, returned as
 tables: transactions per customer, mean quantity per transaction, the span
 from first to last purchase, lifetime totals, online share, the latest
 transaction, recency-frequency-monetary values, rankings and top lists. Each

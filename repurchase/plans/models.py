@@ -6,7 +6,7 @@ cross-validation folds, by salted hashes of their keys, so assignments do not
 depend on partitioning and reruns agree. The customer key is never a model
 input, and neither is ``next_purchase_day``, which would leak the label.
 
-Three models are compared, with the settings of the original analysis:
+Three models are compared, each with its standard textbook settings:
 
 * ``logistic_regression``: L2 penalty of strength 1 against the summed log
   loss, on unscaled inputs. MLlib averages the loss over rows, so its

@@ -6,7 +6,7 @@ on the held-out part, rebuild the features at the scoring date for every
 customer seen before it, predict and write ``contact_key;prediction``.
 
 Two variants share the flow: ``compat`` uses the five gap features and the
-label of the original code; ``documented`` uses recency, three consecutive
+label of the shipped model; ``documented`` uses recency, three consecutive
 gaps with their mean and deviation, and the label "bought in the target week".
 """
 
