@@ -24,21 +24,24 @@ def local_session(app_name: str = "repurchase", cores: int | str = "*") -> Spark
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, named by ``spark.checkpoint.dir``.
-
-    Jobs write checkpoints and result tables below it, so every executor can
-    read what another wrote and a lost executor loses nothing. A local session
-    without the setting gets a fresh temporary folder; a cluster session
-    without it is an error, because a machine-local folder is not shared.
+    """The cluster's shared checkpoint folder.
+
+    It is read from ``spark.checkpoint.dir``, else from the folder already given
+    to ``SparkContext.setCheckpointDir``. Jobs write checkpoints and result
+    tables below it, so every executor can read what another wrote and a lost
+    executor loses nothing. A local session without either gets a fresh
+    temporary folder; a cluster session without one is an error, because a
+    machine-local folder is not shared.
     """
+    sc = getattr(spark, "sparkContext", None)
     base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base and sc is not None:
+        base = sc.getCheckpointDir()
     if not base:
         master = spark.conf.get("spark.master", "")
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="repurchase-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    sc = getattr(spark, "sparkContext", None)
     if sc is not None and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(base)
     return base.rstrip("/")

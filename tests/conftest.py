@@ -18,7 +18,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="repurchase-test-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="repurchase-test-"))
     yield session
 
 
