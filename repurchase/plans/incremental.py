@@ -7,10 +7,12 @@ batches, in any order, and replaying a batch, give the state a full recompute
 gives. Late rows with old dates and repeated rows are therefore absorbed
 without special cases, and no watermark is needed.
 
-The stored state is a table of ``(contact_key, last_days, n_days)``. A merge
-reads only the state of customers present in the delivery (a semi-join), and
-writes a new version of the table in which those customers are replaced and
-all others are carried over untouched.
+The stored state is a change log of ``(contact_key, last_days, n_days)`` rows
+(see ``sources.change_log``): a merge reads the current state of the customers
+present in the delivery (a semi-join), and writes only their new rows as the
+delivery's batch; every other customer's row is left untouched. Rerunning a
+delivery rewrites its own batch from the state before it, so it changes
+nothing.
 """
 
 from __future__ import annotations
@@ -24,10 +26,12 @@ from repurchase import config
 from repurchase.functions.dates import midnight, purchase_day
 from repurchase.functions.gaps import documented_gap_columns, latest_days
 from repurchase.session import run_dir
+from repurchase.sources.change_log import append_changes, current_rows
 from repurchase.sources.transactions import read_log
 
 STATE_DAYS = 4
 STATE_COLUMNS = ("contact_key", "last_days", "n_days")
+STATE_SCHEMA = "contact_key string, last_days array<date>, n_days int"
 
 
 def _as_state(days: DataFrame) -> DataFrame:
@@ -49,12 +53,8 @@ def day_state(rows: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     return _as_state(days)
 
 
-def merge_day_state(state: DataFrame, delivery: DataFrame, as_of: dt.date | None = None) -> DataFrame:
-    """The state after folding ``delivery`` rows into ``state``.
-
-    Customers without new dated rows keep their stored row unchanged; the
-    others get the newest four days of old and new days together.
-    """
+def merged_customers(state: DataFrame, delivery: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """New state rows of the customers with dated rows in ``delivery``."""
     fresh = day_state(delivery, as_of)
     touched = state.join(fresh.select("contact_key"), "contact_key", "left_semi")
     merged = (
@@ -63,8 +63,18 @@ def merge_day_state(state: DataFrame, delivery: DataFrame, as_of: dt.date | None
         .groupBy("contact_key")
         .agg(F.collect_set("day").alias("days"))
     )
-    untouched = state.join(fresh.select("contact_key"), "contact_key", "left_anti")
-    return untouched.select(*STATE_COLUMNS).unionByName(_as_state(merged).select(*STATE_COLUMNS))
+    return _as_state(merged).select(*STATE_COLUMNS)
+
+
+def merge_day_state(state: DataFrame, delivery: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """The whole state after folding ``delivery`` rows into ``state``.
+
+    Customers without new dated rows keep their stored row unchanged; the
+    others get the newest four days of old and new days together.
+    """
+    changed = merged_customers(state, delivery, as_of)
+    untouched = state.join(changed.select("contact_key"), "contact_key", "left_anti")
+    return untouched.select(*STATE_COLUMNS).unionByName(changed)
 
 
 def documented_features_from_state(state: DataFrame, gap_fill: int = config.GAP_FILL) -> DataFrame:
@@ -76,15 +86,24 @@ def documented_features_from_state(state: DataFrame, gap_fill: int = config.GAP_
     )
 
 
-def upsert_state(spark: SparkSession, state_path: str, version: int, delivery: DataFrame, as_of=None) -> str:
-    """Merge ``delivery`` into the state stored at ``state_path/v=<version>`` and
-    write the result as version ``version + 1``. A rerun of the same merge
-    rewrites the same next version with the same content."""
-    current = spark.read.parquet(f"{state_path}/v={version}")
-    merged = merge_day_state(current, delivery, as_of)
-    target = f"{state_path}/v={version + 1}"
-    merged.write.mode("overwrite").parquet(target)
-    return target
+def stored_state(spark: SparkSession, state_path: str, before_batch: int | None = None) -> DataFrame:
+    """The stored state, as it was before ``before_batch`` when given."""
+    state = current_rows(
+        spark, state_path, ["contact_key"], ["last_days", "n_days"], STATE_SCHEMA, before_batch
+    )
+    return state if state is not None else spark.createDataFrame([], STATE_SCHEMA)
+
+
+def upsert_state(
+    spark: SparkSession, state_path: str, batch_id: int, delivery: DataFrame, as_of: dt.date | None = None
+) -> DataFrame:
+    """Merge ``delivery`` as batch ``batch_id``: only its customers get new rows.
+
+    Returns the customers' new rows as written.
+    """
+    changed = merged_customers(stored_state(spark, state_path, batch_id), delivery, as_of)
+    append_changes(changed, batch_id, state_path)
+    return spark.read.schema(STATE_SCHEMA).parquet(f"{state_path}/batch_id={batch_id}")
 
 
 def feature_state_upsert(
@@ -97,11 +116,9 @@ def feature_state_upsert(
     """Build the state from rows received before ``split_at``, then merge the
     rows received on or after it as one delivery; the state is as of ``as_of``."""
     boundary = midnight(split_at)
-    first = tx.where(F.col("received_at") < boundary)
-    later = tx.where(F.col("received_at") >= boundary)
-    day_state(first, as_of).write.mode("overwrite").parquet(f"{state_path}/v=0")
-    latest = upsert_state(spark, state_path, 0, later, as_of)
-    return spark.read.parquet(latest).select(*STATE_COLUMNS)
+    append_changes(day_state(tx.where(F.col("received_at") < boundary), as_of), 0, state_path)
+    upsert_state(spark, state_path, 1, tx.where(F.col("received_at") >= boundary), as_of)
+    return stored_state(spark, state_path).select(*STATE_COLUMNS)
 
 
 def run_feature_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
