@@ -114,13 +114,14 @@ def first_week_cohorts(log: DataFrame) -> DataFrame:
         F.get("weeks", 0).alias("cohort_week"), F.explode("weeks").alias("active_week")
     )
     activity = weeks.groupBy("cohort_week", "active_week").agg(_rows().alias("n_active"))
-    sizes = activity.where(F.col("cohort_week") == F.col("active_week")).select(
-        "cohort_week", F.col("n_active").alias("cohort_size")
-    )
-    return activity.join(sizes, "cohort_week").select(
+    # Every member is active in its first week, so the size is the count there;
+    # the window holds one row per active week of one cohort.
+    cohort = Window.partitionBy("cohort_week")
+    size = F.max(F.when(F.col("cohort_week") == F.col("active_week"), F.col("n_active"))).over(cohort)
+    return activity.select(
         "cohort_week",
         (F.datediff("active_week", "cohort_week") / 7).cast("int").alias("week_offset"),
-        "cohort_size",
+        size.alias("cohort_size"),
         "n_active",
     )
 
