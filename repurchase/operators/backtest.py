@@ -107,6 +107,27 @@ def scoring_features_for_dates(log: DataFrame, schedule: DataFrame, gap_fill: in
     return x.select("scoring_date", "contact_key", *compat_gap_columns(F.col("recent_days"), gap_fill))
 
 
+def scoring_features_with_outcome(
+    log: DataFrame, schedule: DataFrame, gap_fill: int = config.GAP_FILL
+) -> DataFrame:
+    """Scoring features at every scheduled scoring date, with what happened next.
+
+    ``bought_next_week`` is 1 when the customer bought in
+    ``[scoring_date, scoring_date + horizon_days)``, the week the prediction
+    is about.
+    """
+    x = _at_dates(customer_day_series(log), schedule_rows(schedule), "scoring_date")
+    end = F.date_add(F.col("scoring_date"), F.col("horizon_days"))
+    bought = F.coalesce(F.col("first_day_after") < end, F.lit(False))
+    return x.select(
+        "cutoff",
+        "scoring_date",
+        "contact_key",
+        *compat_gap_columns(F.col("recent_days"), gap_fill),
+        bought.cast("int").alias("bought_next_week"),
+    )
+
+
 def label_balance(log: DataFrame, schedule: DataFrame) -> DataFrame:
     """Per cutoff: customers with history and positives under both label definitions."""
     x = _at_dates(customer_day_series(log), schedule_rows(schedule), "cutoff")
@@ -122,6 +143,36 @@ def label_balance(log: DataFrame, schedule: DataFrame) -> DataFrame:
     )
 
 
+def feature_drift(
+    log: DataFrame,
+    schedule: DataFrame,
+    features: tuple[str, ...] = config.COMPAT_FEATURES,
+    accuracy: int = 10000,
+) -> DataFrame:
+    """Distribution of each model feature at every scheduled scoring date.
+
+    One row per scoring date and feature: customers scored, mean, sample
+    deviation and approximate median and 90th percentile. A shift between
+    consecutive dates shows the scoring population drifting away from what the
+    model was trained on. The features of all dates come from one pass over
+    the log; the statistics are ordinary aggregates by date and feature.
+    """
+    snapshots = scoring_features_for_dates(log, schedule)
+    long = snapshots.select(
+        "scoring_date",
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in features])
+        ).alias("f"),
+    ).select("scoring_date", "f.feature", "f.value")
+    return long.groupBy("scoring_date", "feature").agg(
+        F.count(F.lit(1)).alias("n_customers"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
+        F.percentile_approx("value", 0.5, accuracy).alias("p50"),
+        F.percentile_approx("value", 0.9, accuracy).alias("p90"),
+    )
+
+
 def write_snapshots(snapshots: DataFrame, path: str, date_col: str = "scoring_date") -> None:
     """Write one snapshot folder per date; a rerun replaces only the dates it writes."""
     (
@@ -147,6 +198,10 @@ def run_scoring_features_all_dates(spark: SparkSession, data_dir: str) -> DataFr
     return read_snapshots(spark, path, snapshots.columns)
 
 
+def run_feature_drift_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feature_drift(read_log(spark, data_dir), read_table(spark, data_dir, "retrain_weeks"))
+
+
 def run_label_balance_per_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_balance(read_log(spark, data_dir), read_table(spark, data_dir, "retrain_weeks"))
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repurchase import config
-from repurchase.operators.backtest import schedule_rows, training_tables_for_cutoffs
+from repurchase.operators.backtest import schedule_rows, scoring_features_with_outcome, training_tables_for_cutoffs
 from repurchase.plans.models import LABEL, SingleClassError, class_counts, fit, predict, with_split
 from repurchase.session import run_dir, shared_dir
 from repurchase.sources.tables import read_table
@@ -77,6 +77,56 @@ def weekly_retrain(
     return spark.read.parquet(result_path).select("cutoff", "n_customers", "n_positive", "n_train", "accuracy")
 
 
+BACKTEST_SCHEMA = (
+    "cutoff date, scoring_date date, n_scored bigint, n_predicted bigint, n_bought bigint, "
+    "n_hit bigint, precision double, recall double"
+)
+
+
+def _backtest_one(stacked: DataFrame, scoring: DataFrame, cutoff, features, model_kwargs):
+    rows = stacked.where((F.col("cutoff") == F.lit(cutoff)) & (F.col("split") == "train"))
+    week = scoring.where(F.col("cutoff") == F.lit(cutoff))
+    try:
+        model = fit("random_forest", rows, features, **model_kwargs)
+    except SingleClassError:
+        return None
+    scored = predict(model, week)
+    s = scored.agg(
+        F.min("scoring_date").alias("scoring_date"),
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("predicted") == 1, 1)).alias("pred"),
+        F.count(F.when(F.col("bought_next_week") == 1, 1)).alias("bought"),
+        F.count(F.when((F.col("predicted") == 1) & (F.col("bought_next_week") == 1), 1)).alias("hit"),
+    ).collect()[0]
+    precision = s["hit"] / s["pred"] if s["pred"] else None
+    recall = s["hit"] / s["bought"] if s["bought"] else None
+    return (cutoff, s["scoring_date"], s["n"], s["pred"], s["bought"], s["hit"], precision, recall)
+
+
+def prediction_backtest(
+    tx: DataFrame,
+    schedule: DataFrame,
+    features=config.COMPAT_FEATURES,
+    parallel_fits: int = 4,
+    **model_kwargs,
+) -> DataFrame:
+    """Realised quality of the weekly predictions.
+
+    For every scheduled week the forest is fitted on that cutoff's training
+    part, every customer seen before the scoring date is scored, and the
+    predictions are compared with who actually bought in the following
+    ``horizon_days``: counts, precision and recall per week. Weeks whose
+    training part holds one class are left out.
+    """
+    spark = tx.sparkSession
+    stacked = stacked_tables(tx, schedule)
+    scoring = scoring_features_with_outcome(tx, schedule).checkpoint(eager=True)
+    cutoffs = sorted({r["cutoff"] for r in schedule_rows(schedule)})
+    with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
+        results = list(pool.map(lambda c: _backtest_one(stacked, scoring, c, features, model_kwargs), cutoffs))
+    return spark.createDataFrame([r for r in results if r is not None], BACKTEST_SCHEMA)
+
+
 def warm_start_mlp(
     tx: DataFrame,
     schedule: DataFrame,
@@ -134,5 +184,9 @@ def run_weekly_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_retrain(read_log(spark, data_dir), read_table(spark, data_dir, "retrain_weeks"), path)
 
 
+def run_prediction_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prediction_backtest(read_log(spark, data_dir), read_table(spark, data_dir, "retrain_weeks"))
+
+
 def run_warm_start_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     return warm_start_mlp(read_log(spark, data_dir), read_table(spark, data_dir, "retrain_weeks"))

@@ -88,3 +88,45 @@ def test_weekly_retrain_and_warm_start_on_a_short_schedule(spark, log, tmp_path)
     mlp = retrain.warm_start_mlp(log, schedule, max_iter=10).orderBy("cutoff").collect()
     assert [r["warm_started"] for r in mlp] == [False, True]
     assert all(0.0 <= r["accuracy"] <= 1.0 for r in mlp)
+
+
+def test_feature_drift_matches_exact_statistics(spark, data_root):
+    import statistics
+
+    from repurchase.operators import backtest
+    from repurchase.sources.tables import read_table
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    log = read_log(spark, data_dir)
+    schedule = read_table(spark, data_dir, "retrain_weeks")
+    snap = backtest.scoring_features_for_dates(log, schedule).collect()
+    drift = {(r["scoring_date"], r["feature"]): r for r in backtest.feature_drift(log, schedule).collect()}
+    dates = {r["scoring_date"] for r in snap}
+    assert len(drift) == 5 * len(dates)
+    for d in dates:
+        values = sorted(float(r["day_difference"]) for r in snap if r["scoring_date"] == d)
+        r = drift[(d, "day_difference")]
+        assert r["n_customers"] == len(values)
+        assert r["mean"] == pytest.approx(statistics.fmean(values))
+        if len(values) > 1:
+            assert r["std"] == pytest.approx(statistics.stdev(values))
+        assert _rank_ok(values, r["p50"], 0.5) and _rank_ok(values, r["p90"], 0.9)
+
+
+def test_prediction_backtest_counts_are_consistent(spark, log):
+    from repurchase.operators import backtest
+
+    schedule = spark.createDataFrame(
+        [(dt.date(2021, 12, 13), 7, dt.date(2021, 12, 20)), (dt.date(2021, 12, 20), 7, dt.date(2021, 12, 27))],
+        "cutoff date, horizon_days int, scoring_date date",
+    )
+    rows = retrain.prediction_backtest(log, schedule, max_depth=5).collect()
+    outcomes = backtest.scoring_features_with_outcome(log, schedule)
+    assert len(rows) == 2
+    for r in rows:
+        week = outcomes.where(F.col("scoring_date") == F.lit(r["scoring_date"]))
+        assert r["n_scored"] == week.count()
+        assert r["n_bought"] == week.where("bought_next_week = 1").count()
+        assert r["n_hit"] <= min(r["n_predicted"], r["n_bought"])
+        if r["n_predicted"]:
+            assert r["precision"] == pytest.approx(r["n_hit"] / r["n_predicted"])
