@@ -17,9 +17,12 @@ def key_hash(key: Column, salt: str) -> Column:
 
 
 def split_label(key: Column, salt: str, validation_ratio: float) -> Column:
-    """'validation' for about ``validation_ratio`` of keys, 'train' for the rest."""
-    threshold = int(validation_ratio * 2**32)
-    return F.when(key_hash(key, salt) < F.lit(threshold), "validation").otherwise("train")
+    """'validation' when ``u < validation_ratio * 2^32`` (about that share of keys), else 'train'.
+
+    The threshold is compared as a fraction, so no key is moved by rounding it.
+    """
+    threshold = float(validation_ratio) * 2**32
+    return F.when(key_hash(key, salt).cast("double") < F.lit(threshold), "validation").otherwise("train")
 
 
 def fold_number(key: Column, salt: str, n_folds: int) -> Column:
