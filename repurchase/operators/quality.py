@@ -92,18 +92,24 @@ def log_quality_report(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_transactions(log: DataFrame) -> DataFrame:
-    """Transaction ids on two or more rows, with distinct versions and arrival times."""
-    version = F.struct(
-        "contact_key", "date_key", "is_online", "core_quantity", "other_quantity", "core_revenue", "other_revenue"
+    """Transaction ids on two or more rows, with distinct versions and arrival times.
+
+    Counted in two aggregates, first by id and version, then by id, so no
+    buffer ever holds a list of versions, however many copies an id has.
+    """
+    version = ["contact_key", "date_key", "is_online", "core_quantity", "other_quantity", "core_revenue", "other_revenue"]
+    per_version = (
+        log.where(F.col("transaction").isNotNull())
+        .groupBy("transaction", *version)
+        .agg(_rows().alias("n"), F.min("received_at").alias("lo"), F.max("received_at").alias("hi"))
     )
     return (
-        log.where(F.col("transaction").isNotNull())
-        .groupBy("transaction")
+        per_version.groupBy("transaction")
         .agg(
-            _rows().alias("n_rows"),
-            F.size(F.collect_set(version)).cast("bigint").alias("n_versions"),
-            F.min("received_at").alias("first_received"),
-            F.max("received_at").alias("last_received"),
+            F.sum("n").cast("bigint").alias("n_rows"),
+            _rows().alias("n_versions"),
+            F.min("lo").alias("first_received"),
+            F.max("hi").alias("last_received"),
         )
         .where(F.col("n_rows") >= 2)
     )
