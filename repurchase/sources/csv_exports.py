@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repurchase.functions.keys import canonical_key
-from repurchase.session import run_dir
+from repurchase.session import run_dir, shared_dir
 from repurchase.sources.tables import read_table
 from repurchase.sources.transactions import online_flag
 
@@ -129,41 +129,27 @@ def export_rejects(lines: DataFrame) -> DataFrame:
     return bound_lines(lines).where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
 
 
-def export_file_status(lines: DataFrame) -> DataFrame:
-    """One row per file: data lines, accepted or not, first bad line and reason, transaction column."""
-    headers = (
-        lines.where(F.col("line_no") == 1)
-        .select(
-            "file_name",
-            F.array_contains(F.split(clean_line(F.col("line")), ";", -1), "transaction").alias("has_transaction"),
-        )
+def _file_status(bound: DataFrame, lines: DataFrame) -> DataFrame:
+    headers = lines.where(F.col("line_no") == 1).select(
+        "file_name",
+        F.array_contains(F.split(clean_line(F.col("line")), ";", -1), "transaction").alias("has_transaction"),
     )
-    per_file = (
-        bound_lines(lines)
-        .groupBy("file_name")
-        .agg(
-            F.count(F.lit(1)).alias("n_data_lines"),
-            F.min(F.when(F.col("reason").isNotNull(), F.struct("line_no", "reason"))).alias("first_bad"),
-        )
+    per_file = bound.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_data_lines"),
+        F.min(F.when(F.col("reason").isNotNull(), F.struct("line_no", "reason"))).alias("first_bad"),
     )
-    return (
-        headers.join(per_file, "file_name", "left")
-        .select(
-            "file_name",
-            F.coalesce("n_data_lines", F.lit(0)).cast("bigint").alias("n_data_lines"),
-            F.col("first_bad").isNull().alias("accepted"),
-            F.col("first_bad.line_no").alias("first_bad_line"),
-            F.col("first_bad.reason").alias("first_reason"),
-            "has_transaction",
-        )
+    return headers.join(per_file, "file_name", "left").select(
+        "file_name",
+        F.coalesce("n_data_lines", F.lit(0)).cast("bigint").alias("n_data_lines"),
+        F.col("first_bad").isNull().alias("accepted"),
+        F.col("first_bad.line_no").alias("first_bad_line"),
+        F.col("first_bad.reason").alias("first_reason"),
+        "has_transaction",
     )
 
 
-def accepted_rows(lines: DataFrame) -> DataFrame:
-    """Typed rows of every file without a bad line, with file name and line number."""
-    bound = bound_lines(lines)
-    rejected = bound.where(F.col("reason").isNotNull()).select("file_name").distinct()
-    good = bound.join(rejected, "file_name", "left_anti")
+def _accepted(bound: DataFrame, status: DataFrame) -> DataFrame:
+    good = bound.join(status.where(F.col("accepted")).select("file_name"), "file_name", "left_semi")
     ts = parse_date_text(F.col("date_key"))
     cq = F.col("core_quantity").cast("decimal(38,6)").cast("bigint")
     oq = F.col("other_quantity").cast("decimal(38,6)").cast("bigint")
@@ -185,10 +171,29 @@ def accepted_rows(lines: DataFrame) -> DataFrame:
     )
 
 
+def export_file_status(lines: DataFrame) -> DataFrame:
+    """One row per file: data lines, accepted or not, first bad line and reason, transaction column."""
+    return _file_status(bound_lines(lines), lines)
+
+
+def accepted_rows(lines: DataFrame) -> DataFrame:
+    """Typed rows of every file without a bad line, with file name and line number."""
+    bound = bound_lines(lines)
+    return _accepted(bound, _file_status(bound, lines))
+
+
 def load_exports(lines: DataFrame, table_path: str, status_path: str) -> DataFrame:
-    """Validate every file, record each file's status, append accepted rows to the typed table."""
-    export_file_status(lines).write.mode("overwrite").parquet(status_path)
-    accepted_rows(lines).write.mode("append").parquet(table_path)
+    """Validate every file, record each file's status, append accepted rows to the typed table.
+
+    Lines are parsed and checked once: the checked lines are checkpointed to
+    the shared folder, the status table is written from them, and the accepted
+    rows are taken from them by a semi-join with the accepted files.
+    """
+    shared_dir(lines.sparkSession)
+    bound = bound_lines(lines).checkpoint(eager=True)
+    _file_status(bound, lines).write.mode("overwrite").parquet(status_path)
+    status = lines.sparkSession.read.parquet(status_path)
+    _accepted(bound, status).write.mode("append").parquet(table_path)
     return lines.sparkSession.read.parquet(table_path)
 
 
