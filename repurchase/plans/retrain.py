@@ -2,8 +2,8 @@
 
 Each week the old target week joins the history and the new week gives the
 labels. The stacked training tables of all scheduled cutoffs come from one
-pass over the log (see ``operators.backtest``) and are checkpointed to the
-shared folder, so every weekly fit reads the same materialised rows.
+pass over the log (see ``operators.backtest``) and are written to the shared
+folder partitioned by cutoff, so every weekly fit reads only its own rows.
 
 ``weekly_retrain`` refits the forest from scratch for every cutoff; the fits
 are independent, so several run at once as concurrent Spark jobs.
@@ -24,17 +24,25 @@ from pyspark.sql import functions as F
 from repurchase import config
 from repurchase.operators.backtest import schedule_rows, scoring_features_with_outcome, training_tables_for_cutoffs
 from repurchase.plans.models import LABEL, SingleClassError, class_counts, fit, predict, with_split
-from repurchase.session import run_dir, shared_dir
+from repurchase.session import run_dir
 from repurchase.sources.tables import read_table
 from repurchase.sources.transactions import read_log
 
 RESULT_SCHEMA = "cutoff date, n_customers bigint, n_positive bigint, n_train bigint, accuracy double"
 
 
+def _by_cutoff(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` partitioned by cutoff below the shared folder and read it back,
+    so that each weekly fit reads only its own cutoff's partition."""
+    spark = df.sparkSession
+    path = f"{run_dir(spark, name)}/table"
+    df.write.mode("overwrite").partitionBy("cutoff").parquet(path)
+    return spark.read.parquet(path)
+
+
 def stacked_tables(tx: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Training tables of every cutoff with their split, materialised once."""
-    shared_dir(tx.sparkSession)
-    return with_split(training_tables_for_cutoffs(tx, schedule)).checkpoint(eager=True)
+    """Training tables of every cutoff with their split, materialised once by cutoff."""
+    return _by_cutoff(with_split(training_tables_for_cutoffs(tx, schedule)), "stacked_training_tables")
 
 
 def _retrain_one(stacked: DataFrame, cutoff, features, model_kwargs):
@@ -120,7 +128,7 @@ def prediction_backtest(
     """
     spark = tx.sparkSession
     stacked = stacked_tables(tx, schedule)
-    scoring = scoring_features_with_outcome(tx, schedule).checkpoint(eager=True)
+    scoring = _by_cutoff(scoring_features_with_outcome(tx, schedule), "stacked_scoring_features")
     cutoffs = sorted({r["cutoff"] for r in schedule_rows(schedule)})
     with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
         results = list(pool.map(lambda c: _backtest_one(stacked, scoring, c, features, model_kwargs), cutoffs))
