@@ -12,7 +12,7 @@ import pytest
 import repurchase
 from repurchase.operators import backtest, features, gap_series, ordering, profiles, quality, weekly
 from repurchase.plans import incremental, models
-from repurchase.sources import transactions
+from repurchase.sources import csv_exports, transactions
 
 from oracle import assert_same, duckdb_result, rows
 
@@ -61,6 +61,9 @@ CASES = [
 
 
 OTHER_CASES = [
+    ("sources/csv_export_rejects.sql", csv_exports.run_csv_export_rejects, ["file_name", "line_no"]),
+    ("sources/export_file_status.sql", csv_exports.run_export_file_status, ["file_name"]),
+    ("sources/load_csv_exports.sql", csv_exports.run_load_csv_exports, ["file_name", "line_no"]),
     ("sources/load_transactions.sql", transactions.run_load_transactions, ["contact_key", "transaction", "date_key", "received_at", "total_revenue", "total_quantity", "is_online"]),
     ("operators/training_tables_all_cutoffs.sql", backtest.run_training_tables_all_cutoffs, ["cutoff", "contact_key"]),
     ("operators/scoring_features_all_dates.sql", backtest.run_scoring_features_all_dates, ["scoring_date", "contact_key"]),
