@@ -140,15 +140,19 @@ def warm_start_mlp(
     schedule: DataFrame,
     features=config.COMPAT_FEATURES,
     hidden: int = 8,
-    max_iter: int = 50,
+    max_iter_cold: int = 100,
+    max_iter_warm: int = 20,
     seed: int = config.SEED,
 ) -> DataFrame:
     """Tune a perceptron week after week from the previous week's weights.
 
+    The first week is fitted from scratch with ``max_iter_cold`` iterations;
+    each later week starts from the weights of the week before and gets only
+    ``max_iter_warm``, which is what makes tuning on cheaper than refitting.
     The scaler is fitted once, on the first week, so the weights keep their
     meaning from week to week. Returns, per cutoff, the train and validation
-    sizes, the validation accuracy and whether the fit started from earlier
-    weights.
+    sizes, the validation accuracy, whether the fit started from earlier
+    weights and the optimiser iterations it used.
     """
     spark = tx.sparkSession
     stacked = stacked_tables(tx, schedule)
@@ -165,25 +169,29 @@ def warm_start_mlp(
         n_train = sum(counts.values())
         n_validation = validation.count()
         if len(counts) < 2:
-            results.append((cutoff, n_train, n_validation, None, weights is not None))
+            results.append((cutoff, n_train, n_validation, None, weights is not None, 0))
             continue
         if scaler_model is None:
             scaler_model = Pipeline(
                 stages=[assembler, StandardScaler(inputCol="raw_features", outputCol="features", withMean=True)]
             ).fit(train)
+        warm = weights is not None
         mlp = MultilayerPerceptronClassifier(
-            labelCol=LABEL, layers=[len(features), hidden, 2], maxIter=max_iter, seed=seed
+            labelCol=LABEL,
+            layers=[len(features), hidden, 2],
+            maxIter=max_iter_warm if warm else max_iter_cold,
+            seed=seed,
         )
-        warm = weights is not None
         if warm:
             mlp.setInitialWeights(weights)
         model = mlp.fit(scaler_model.transform(train))
         weights = model.weights
         scored = model.transform(scaler_model.transform(validation))
         acc = scored.agg(F.avg((F.col("prediction") == F.col(LABEL)).cast("double"))).collect()[0][0]
-        results.append((cutoff, n_train, n_validation, acc, warm))
+        results.append((cutoff, n_train, n_validation, acc, warm, int(model.summary().totalIterations)))
     return spark.createDataFrame(
-        results, "cutoff date, n_train bigint, n_validation bigint, accuracy double, warm_started boolean"
+        results,
+        "cutoff date, n_train bigint, n_validation bigint, accuracy double, warm_started boolean, iterations int",
     )
 
 

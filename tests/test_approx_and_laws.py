@@ -85,8 +85,9 @@ def test_weekly_retrain_and_warm_start_on_a_short_schedule(spark, log, tmp_path)
     # A rerun of one week replaces only its row.
     again = retrain.weekly_retrain(log, schedule.limit(1), str(tmp_path / "r"), max_depth=5)
     assert again.count() == 2
-    mlp = retrain.warm_start_mlp(log, schedule, max_iter=10).orderBy("cutoff").collect()
+    mlp = retrain.warm_start_mlp(log, schedule, max_iter_cold=30, max_iter_warm=5).orderBy("cutoff").collect()
     assert [r["warm_started"] for r in mlp] == [False, True]
+    assert mlp[1]["iterations"] <= 5
     assert all(0.0 <= r["accuracy"] <= 1.0 for r in mlp)
 
 
