@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from repurchase import config
 from repurchase.functions.dates import midnight, purchase_day, whole_days
 from repurchase.operators.ranking import competition_rank, top_k_with_ties
+from repurchase.session import shared_dir
 from repurchase.sources.transactions import read_log
 
 def _rows():
@@ -137,9 +138,11 @@ def top_customers_by_revenue(log: DataFrame, k: int = 100) -> DataFrame:
 
 def top_customers_by_transactions(log: DataFrame, k: int = 10) -> DataFrame:
     """Customers ranked at most ``k`` by row count, with their share of all rows."""
-    counts = transactions_per_customer(log)
-    top = top_k_with_ties(counts, "n_transactions", k)
-    total = log.count()
+    shared_dir(log.sparkSession)
+    counts = transactions_per_customer(log).checkpoint(eager=True)
+    # The per-customer counts sum to the log's row count, so no second scan is needed.
+    total = counts.agg(F.sum("n_transactions")).collect()[0][0] or 0
+    top = top_k_with_ties(counts, "n_transactions", k, materialized=True)
     return top.select(
         "rank", "contact_key", "n_transactions", (F.col("n_transactions") / F.lit(float(total))).alias("share")
     )

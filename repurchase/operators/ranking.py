@@ -17,18 +17,22 @@ from repurchase.session import shared_dir
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
-def top_k_with_ties(df: DataFrame, value: str, k: int, rank_col: str = "rank") -> DataFrame:
+def top_k_with_ties(
+    df: DataFrame, value: str, k: int, rank_col: str = "rank", materialized: bool = False
+) -> DataFrame:
     """Rows whose competition rank by descending ``value`` is at most ``k``.
 
     rank = 1 + number of rows with a strictly larger value. The k-th largest
     value is found with a per-partition top-k merge; every row at or above it
     is kept, so ties at the boundary are included. Only members of the result
     can be larger than another member, so ranks come from the result's
-    distinct values, of which there are at most ``k``.
+    distinct values, of which there are at most ``k``. Pass ``materialized``
+    when ``df`` is already a checkpointed or written table.
     """
-    shared_dir(df.sparkSession)
-    # The candidates are read twice (boundary, then rows above it); materialise them once.
-    df = df.checkpoint(eager=True)
+    if not materialized:
+        shared_dir(df.sparkSession)
+        # The candidates are read twice (boundary, then rows above it); materialise them once.
+        df = df.checkpoint(eager=True)
     kth = df.select(value).where(F.col(value).isNotNull()).orderBy(F.desc(value)).limit(k)
     threshold = kth.agg(F.min(value).alias("t")).collect()[0]["t"]
     if threshold is None:
