@@ -152,16 +152,16 @@ def holdout_accuracy(table: DataFrame, features: Sequence[str] = config.COMPAT_F
 
 def holdout_confusion(table: DataFrame, features: Sequence[str] = config.COMPAT_FEATURES, **kwargs) -> DataFrame:
     """Validation counts of every (actual, predicted) pair, zero counts included."""
-    _, _, scored = holdout(table, features, **kwargs)
-    counts = scored.groupBy(F.col(LABEL).cast("int").alias("actual"), F.col("predicted").alias("predicted")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    cells = table.sparkSession.range(4).select(
-        (F.col("id") / 2).cast("int").alias("actual"), (F.col("id") % 2).cast("int").alias("predicted")
-    )
-    return cells.join(counts, ["actual", "predicted"], "left").select(
-        "actual", "predicted", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
-    )
+    _, split, scored = holdout(table, features, **kwargs)
+    counts = {
+        (r["actual"], r["predicted"]): r["n"]
+        for r in scored.groupBy(F.col(LABEL).cast("int").alias("actual"), F.col("predicted").alias("predicted"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .collect()
+    }
+    split.unpersist()
+    cells = [(a, p, int(counts.get((a, p), 0))) for a in (0, 1) for p in (0, 1)]
+    return table.sparkSession.createDataFrame(cells, "actual int, predicted int, n bigint")
 
 
 def cross_validate(
