@@ -23,6 +23,14 @@ def local_session(app_name: str = "repurchase", cores: int | str = "*") -> Spark
     )
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None where the session has none (a remote session)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
@@ -33,7 +41,7 @@ def shared_dir(spark: SparkSession) -> str:
     temporary folder; a cluster session without one is an error, because a
     machine-local folder is not shared.
     """
-    sc = getattr(spark, "sparkContext", None)
+    sc = _context(spark)
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base and sc is not None:
         base = sc.getCheckpointDir()
