@@ -14,7 +14,9 @@ from repurchase.sources.transactions import read_log
 
 @pytest.fixture(scope="module")
 def log(spark, data_root):
-    return read_log(spark, os.path.join(data_root, "sf0.01")).cache()
+    cached = read_log(spark, os.path.join(data_root, "sf0.01")).cache()
+    yield cached
+    cached.unpersist()
 
 
 def test_approx_weekly_active_customers_within_five_percent(log):
@@ -68,6 +70,7 @@ def test_confusion_counts_agree_with_holdout_accuracy(log):
     assert (cells[(0, 0)] + cells[(1, 1)]) / acc["n_validation"] == pytest.approx(acc["accuracy"])
     positives = models.with_split(table).where("split = 'validation' AND purchase_next_week = 1").count()
     assert cells[(1, 0)] + cells[(1, 1)] == positives
+    table.unpersist()
 
 
 def test_weekly_retrain_and_warm_start_on_a_short_schedule(spark, log, tmp_path):

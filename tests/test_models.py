@@ -39,7 +39,9 @@ def planted_log(spark, n=2000):
 
 @pytest.fixture(scope="module")
 def planted(spark):
-    return training_table(planted_log(spark)).cache()
+    cached = training_table(planted_log(spark)).cache()
+    yield cached
+    cached.unpersist()
 
 
 def test_split_and_folds_are_disjoint_and_complete(planted):

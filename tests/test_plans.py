@@ -16,6 +16,8 @@ def _plan(df):
 
 @pytest.fixture(scope="module")
 def log(spark, data_root):
+    # Plans are read without cached relations that other tests may have left.
+    spark.catalog.clearCache()
     return read_log(spark, os.path.join(data_root, "sf0.01"))
 
 
