@@ -104,9 +104,30 @@ def estimator(name: str, n_rows: int | None = None, max_iter: int = 100, max_dep
     raise KeyError(f"unknown model {name!r}; expected one of {MODEL_ORDER}")
 
 
+def _parallelism(spark: SparkSession) -> int:
+    try:
+        return int(spark.sparkContext.defaultParallelism)
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def balanced(rows: DataFrame) -> DataFrame:
+    """Rows spread over the cluster's cores by customer key, sorted inside each part.
+
+    Adaptive execution may pack a small training table into one partition,
+    which would run every iteration of an MLlib fit as a single task. Hashing
+    by key over the default parallelism spreads the work, and sorting within
+    partitions fixes which rows a seeded sampler sees in which order, so reruns
+    with the same seed give the same model.
+    """
+    if "contact_key" not in rows.columns:
+        return rows
+    return rows.repartition(_parallelism(rows.sparkSession), "contact_key").sortWithinPartitions("contact_key")
+
+
 def fit(name: str, train: DataFrame, features: Sequence[str], **kwargs) -> PipelineModel:
     """Assemble ``features`` and fit the named model on ``train``."""
-    train = train.persist()
+    train = balanced(train).persist()
     counts = require_two_classes(train, "training part")
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     est = estimator(name, n_rows=sum(counts.values()), **kwargs)

@@ -127,3 +127,17 @@ def test_documented_variant_runs(spark, tmp_path):
     assert documented_training_table(tx).count() == 400
     run = predict.predict_next_week(tx, str(tmp_path), "documented", max_depth=5)
     assert run.validation_accuracy >= 0.95
+
+
+def test_reruns_with_the_same_seed_agree(planted):
+    split = models.with_split(planted)
+    train = split.where("split = 'train'")
+    shuffled = train.repartition(5).orderBy(F.rand(11))
+    a = models.predict(models.fit("random_forest", train, config.COMPAT_FEATURES, max_depth=5), planted)
+    b = models.predict(models.fit("random_forest", shuffled, config.COMPAT_FEATURES, max_depth=5), planted)
+    left = a.select("contact_key", F.col("predicted").alias("a"), F.col("probability").alias("pa"))
+    right = b.select("contact_key", F.col("predicted").alias("b"), F.col("probability").alias("pb"))
+    joined = left.join(right, "contact_key")
+    assert joined.count() == planted.count()
+    assert joined.where("a <> b").count() == 0
+    assert all(r["pa"] == r["pb"] for r in joined.select("pa", "pb").collect())
