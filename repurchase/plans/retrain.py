@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from repurchase import config
 from repurchase.operators.backtest import schedule_rows, scoring_features_with_outcome, training_tables_for_cutoffs
-from repurchase.plans.models import LABEL, SingleClassError, class_counts, fit, predict, with_split
+from repurchase.plans.models import LABEL, SingleClassError, balanced, class_counts, fit, predict, with_split
 from repurchase.session import run_dir
 from repurchase.sources.tables import read_table
 from repurchase.sources.transactions import read_log
@@ -163,12 +163,13 @@ def warm_start_mlp(
     results = []
     for cutoff in cutoffs:
         rows = stacked.where(F.col("cutoff") == F.lit(cutoff)).withColumn(LABEL, F.col(LABEL).cast("double"))
-        train = rows.where(F.col("split") == "train")
+        train = balanced(rows.where(F.col("split") == "train")).persist()
         validation = rows.where(F.col("split") == "validation")
         counts = class_counts(train)
         n_train = sum(counts.values())
         n_validation = validation.count()
         if len(counts) < 2:
+            train.unpersist()
             results.append((cutoff, n_train, n_validation, None, weights is not None, 0))
             continue
         if scaler_model is None:
@@ -185,6 +186,7 @@ def warm_start_mlp(
         if warm:
             mlp.setInitialWeights(weights)
         model = mlp.fit(scaler_model.transform(train))
+        train.unpersist()
         weights = model.weights
         scored = model.transform(scaler_model.transform(validation))
         acc = scored.agg(F.avg((F.col("prediction") == F.col(LABEL)).cast("double"))).collect()[0][0]
