@@ -177,6 +177,91 @@ def scored_not_trained(
     )
 
 
+def training_and_scoring_summary(
+    log: DataFrame,
+    cutoff: dt.date = config.CUTOFF,
+    horizon_days: int = config.HORIZON_DAYS,
+    as_of: dt.date = config.SCORING_DATE,
+    n_days: int = 4,
+) -> DataFrame:
+    """Everything both the training table and the scoring features need, in one aggregate.
+
+    Per customer with any dated row: the ``purchase_summary`` values at the
+    cutoff (``last_purchase_date`` null without history) and ``scoring_days``,
+    the latest distinct days before ``as_of``. Training and scoring tables are
+    projections of it, so an end-to-end run scans the log once.
+    """
+    start = midnight(cutoff)
+    end = midnight(cutoff + dt.timedelta(days=horizon_days))
+    scoring = midnight(as_of)
+    ts = F.col("date_key")
+    day = purchase_day(ts)
+    return (
+        log.where(ts.isNotNull())
+        .groupBy("contact_key")
+        .agg(
+            F.max(F.when(ts < start, ts)).alias("last_purchase_date"),
+            F.min(F.when(ts >= start, ts)).alias("first_purchase_date"),
+            F.max((ts >= start) & (ts < end)).alias("in_target_week"),
+            F.collect_set(F.when(ts < start, day)).alias("history_days"),
+            F.collect_set(F.when(ts < scoring, day)).alias("all_scoring_days"),
+        )
+        .select(
+            "contact_key",
+            "last_purchase_date",
+            "first_purchase_date",
+            F.coalesce("in_target_week", F.lit(False)).alias("in_target_week"),
+            latest_days(F.col("history_days"), n_days).alias("recent_days"),
+            latest_days(F.col("all_scoring_days"), n_days).alias("scoring_days"),
+        )
+    )
+
+
+def compat_tables_from_summary(
+    summary: DataFrame,
+    horizon_days: int = config.HORIZON_DAYS,
+    gap_fill: int = config.GAP_FILL,
+    next_fill: int = config.NEXT_FILL,
+) -> tuple[DataFrame, DataFrame]:
+    """The code-compatible training table and scoring features from one summary."""
+    next_day = whole_days(F.col("last_purchase_date"), F.col("first_purchase_date"))
+    training = summary.where(F.col("last_purchase_date").isNotNull()).select(
+        "contact_key",
+        *compat_gap_columns(F.col("recent_days"), gap_fill),
+        F.coalesce(next_day, F.lit(next_fill)).alias("next_purchase_day"),
+        F.when(next_day <= horizon_days, 1).otherwise(0).alias("purchase_next_week"),
+    )
+    scoring = summary.where(F.size("scoring_days") > 0).select(
+        "contact_key", *compat_gap_columns(F.col("scoring_days"), gap_fill)
+    )
+    return training, scoring
+
+
+def documented_tables_from_summary(
+    summary: DataFrame,
+    cutoff: dt.date = config.CUTOFF,
+    as_of: dt.date = config.SCORING_DATE,
+    gap_fill: int = config.GAP_FILL,
+) -> tuple[DataFrame, DataFrame]:
+    """The documented training table and scoring features from one summary."""
+    last_day = F.get(F.col("recent_days"), 0)
+    training = summary.where(F.col("last_purchase_date").isNotNull()).select(
+        "contact_key",
+        last_day.alias("last_purchase_day"),
+        F.datediff(F.lit(cutoff), last_day).alias("recency_days"),
+        *documented_gap_columns(F.col("recent_days"), gap_fill),
+        F.col("in_target_week").cast("int").alias("purchase_next_week"),
+    )
+    scoring_last = F.get(F.col("scoring_days"), 0)
+    scoring = summary.where(F.size("scoring_days") > 0).select(
+        "contact_key",
+        scoring_last.alias("last_purchase_day"),
+        F.datediff(F.lit(as_of), scoring_last).alias("recency_days"),
+        *documented_gap_columns(F.col("scoring_days"), gap_fill),
+    )
+    return training, scoring
+
+
 def run_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_table(read_log(spark, data_dir))
 

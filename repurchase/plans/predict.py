@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 
 from repurchase import config
 from repurchase.operators.features import (
-    documented_scoring_features,
-    documented_training_table,
-    scoring_features,
+    compat_tables_from_summary,
+    documented_tables_from_summary,
+    training_and_scoring_summary,
     training_table,
 )
 from repurchase.plans.models import LABEL, fit, forest_summary, predict, with_split
-from repurchase.session import run_dir
+from repurchase.session import run_dir, shared_dir
 from repurchase.sources.sinks import read_predictions, write_predictions
 from repurchase.sources.transactions import read_log
 
@@ -57,14 +57,18 @@ def predict_next_week(
     ``output_dir`` receives ``predictions/`` (the semicolon-separated file
     folder), ``model/`` (the fitted pipeline) and ``metrics.json``.
     """
+    if variant not in ("compat", "documented"):
+        raise ValueError(f"unknown variant {variant!r}")
+    # One scan of the log serves training and scoring; the per-customer summary
+    # is materialised in the shared folder and both tables are read from it.
+    shared_dir(tx.sparkSession)
+    summary = training_and_scoring_summary(tx).checkpoint(eager=True)
     if variant == "compat":
-        table, scoring, features = training_table(tx), scoring_features(tx), config.COMPAT_FEATURES
-    elif variant == "documented":
-        table = documented_training_table(tx)
-        scoring = documented_scoring_features(tx)
-        features = config.DOCUMENTED_FEATURES
+        table, scoring = compat_tables_from_summary(summary)
+        features = config.COMPAT_FEATURES
     else:
-        raise ValueError(f"unknown variant {variant!r}")
+        table, scoring = documented_tables_from_summary(summary)
+        features = config.DOCUMENTED_FEATURES
     split = with_split(table).cache()
     model = fit(model_name, split.where(F.col("split") == "train"), features, **model_kwargs)
     validation = predict(model, split.where(F.col("split") == "validation"))

@@ -220,3 +220,20 @@ def test_stepwise_table_equals_fused_table_on_odd_rows(spark, data_root):
     a = stepwise_training_table(tx)
     b = features.training_table(tx)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_tables_from_one_summary_equal_standalone_tables(spark, data_root):
+    import os
+
+    from repurchase.sources.transactions import read_log
+
+    tx = read_log(spark, os.path.join(data_root, "odd"))
+    summary = features.training_and_scoring_summary(tx)
+    pairs = list(zip(features.compat_tables_from_summary(summary), (features.training_table(tx), features.scoring_features(tx))))
+    pairs += list(zip(
+        features.documented_tables_from_summary(summary),
+        (features.documented_training_table(tx), features.documented_scoring_features(tx)),
+    ))
+    for got, want in pairs:
+        assert got.columns == want.columns
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
