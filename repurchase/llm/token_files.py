@@ -45,7 +45,7 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
 class TextEncoder:
     """Encodes whole texts with a byte-level tokenizer, each distinct word once."""
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 500_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
