@@ -27,7 +27,7 @@ class PieceCodec:
 
     def __init__(self, model: PieceModel):
         self.model = model
-        self.chunk_ids = Memo(lambda chunk: np.fromiter(self.stream(chunk), np.int32).tobytes(), limit=600_000)
+        self.chunk_ids = Memo(lambda chunk: np.fromiter(self.stream(chunk), np.int32).tobytes(), limit=400_000)
 
     def _ids(self, piece: str, char: str) -> list[int]:
         return [self.model.ids[piece]] if piece else [self.model.byte_ids[b] for b in char.encode("utf-8", "replace")]
@@ -92,17 +92,17 @@ def encoded_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """
 
     def encode(batch: pa.RecordBatch) -> dict:
-        own, texts = codec(model_file), batch.column("text").to_pylist()
-        spelled = [own.encode(text) for text in texts]
-        sizes = np.array([len(x) // 4 for x in spelled], np.int64)
-        flat = np.frombuffer(b"".join(spelled), np.int32)
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        lists = [flat[a:b].tolist() for a, b in zip(ends, ends[1:])]
+        own, spelled, same = codec(model_file), [], []
+        for text in batch.column("text").to_pylist():
+            spelled.append(ids := own.encode(text))
+            same.append(own.decode(np.frombuffer(ids, np.int32).tolist()) == text)
+        sizes = np.array([len(ids) // 4 for ids in spelled], np.int64)
+        starts = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
         return {
             "doc_id": batch.column("doc_id"),
-            "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)),
+            "ids": pa.ListArray.from_arrays(starts, pa.array(np.frombuffer(b"".join(spelled), np.int32))),
             "n_ids": sizes,
-            "decodes_back": [own.decode(ids) == text for ids, text in zip(lists, texts)],
+            "decodes_back": same,
         }
 
     return map_batches(id_and_text(docs), encode, "doc_id long, ids array<int>, n_ids long, decodes_back boolean")

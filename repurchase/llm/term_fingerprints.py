@@ -67,22 +67,26 @@ class Fingerprinter:
 
     def __init__(self, known: np.ndarray):
         self.known = set(known.tolist())
-        self.marks = Memo(self._mark, limit=500_000)
+        self.marks = Memo(self._known, limit=500_000)
 
-    def _mark(self, term: str) -> tuple[int, int, bool]:
-        """A term's hash, the subsets that it belongs to as bits, and whether the lexicon has it."""
+    def _known(self, term: str) -> tuple[int, int] | None:
+        """The mark of a lexicon term, None for others."""
         value = xxh64_intdigest(term)
-        chance = [xxh32_intdigest(term, seed=i) for i in range(SUBSETS)]
-        inside = sum(1 << i for i, halvings in enumerate(HALVINGS) if chance[i] >> (32 - halvings) == 0)
-        return value, inside, (value - (1 << 64) if value >> 63 else value) in self.known
+        return self._mark(term) if (value - (1 << 64) if value >> 63 else value) in self.known else None
+
+    @staticmethod
+    def _mark(term: str) -> tuple[int, int]:
+        """A term's hash, and as bits the subsets that it belongs to."""
+        chances = (xxh32_intdigest(term, seed=i) >> (32 - halvings) for i, halvings in enumerate(HALVINGS))
+        return xxh64_intdigest(term), sum(1 << i for i, chance in enumerate(chances) if chance == 0)
 
     def fingerprint(self, text: str) -> bytes:
         """A 32-bit hash for each subset, 0 if the text has none of its terms.
 
         A text without lexicon terms is told by all its terms instead, so that such texts differ too.
         """
-        marks = sorted(map(self.marks.__getitem__, terms(text)))
-        marks = [mark for mark in marks if mark[2]] or marks
+        words = terms(text)
+        marks = sorted(mark for mark in map(self.marks.__getitem__, words) if mark) or sorted(map(self._mark, words))
         if not marks:
             return bytes(4 * SUBSETS)
         values, inside = np.array([m[0] for m in marks], np.uint64), np.array([m[1] for m in marks], np.int64)
