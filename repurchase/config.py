@@ -40,3 +40,6 @@ COMPAT_FEATURES = (
 # Model inputs of the documented variant; the raw last purchase date is left
 # out because a date drifts between training and scoring, its recency is used.
 DOCUMENTED_FEATURES = ("recency_days", "gap_1", "gap_2", "gap_3", "gap_mean", "gap_std")
+
+# Partitions that training rows are spread over; part of what a seed reproduces.
+FIT_PARTITIONS = 16

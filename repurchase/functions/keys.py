@@ -26,7 +26,7 @@ def key_digits(raw: Column) -> Column:
     """The key reduced to its digits: lower case, no spaces, prefix, braces or hyphens."""
     text = F.btrim(raw, F.lit(_WHITE_SPACE))
     prefixed = F.lower(F.substring(text, 1, len(_URN_PREFIX))) == _URN_PREFIX
-    text = F.when(prefixed, F.substring(text, len(_URN_PREFIX) + 1, 1 << 20)).otherwise(text)
+    text = F.when(prefixed, F.substring(text, F.lit(len(_URN_PREFIX) + 1), F.length(text))).otherwise(text)
     return F.lower(F.translate(text, "{}-", ""))
 
 

@@ -80,4 +80,9 @@ JOBS: dict[str, Job] = {
     "warm_start_mlp": retrain.run_warm_start_mlp,
     "prediction_backtest": retrain.run_prediction_backtest,
     "feature_state_upsert": incremental.run_feature_state_upsert,
+    "customer_state_compaction": incremental.run_customer_state_compaction,
+    "corrected_transactions": transactions.run_corrected_transactions,
+    "return_curve": gap_series.run_return_curve,
+    "score_with_saved_model": predict.run_score_with_saved_model,
+    "targeting_lift": models.run_targeting_lift,
 }

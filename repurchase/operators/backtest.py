@@ -11,7 +11,6 @@ cutoff exactly as a fresh scan would.
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,30 +21,18 @@ from repurchase.session import run_dir
 from repurchase.sources.tables import read_table
 from repurchase.sources.transactions import read_log
 
-# A weekly schedule covering two centuries stays below this; larger inputs are
-# not schedules and are refused rather than inlined into the plan.
-MAX_SCHEDULE_ROWS = 10_000
+_SCHEDULE = ("cutoff", "horizon_days", "scoring_date")
 
 
 def schedule_rows(schedule: DataFrame) -> list[dict]:
-    """The schedule's rows, refusing anything that is not a small schedule."""
-    rows = schedule.select("cutoff", "horizon_days", "scoring_date").limit(MAX_SCHEDULE_ROWS + 1).collect()
-    if len(rows) > MAX_SCHEDULE_ROWS:
-        raise ValueError(f"schedule has more than {MAX_SCHEDULE_ROWS} rows")
-    return [r.asDict() for r in rows]
-
-
-def _schedule_column(rows: list[dict]) -> Column:
-    return F.array(
-        *[
-            F.struct(
-                F.lit(r["cutoff"]).alias("cutoff"),
-                F.lit(r["horizon_days"]).cast("int").alias("horizon_days"),
-                F.lit(r["scoring_date"]).alias("scoring_date"),
-            )
-            for r in rows
-        ]
-    )
+    """The schedule's rows, for jobs that fit one model for each."""
+    return [r.asDict() for r in schedule.select(*_SCHEDULE).collect()]
+
+
+def _schedule_column(schedule: DataFrame) -> Column:
+    """The whole schedule as one array, read by a scalar subquery."""
+    row = F.struct("cutoff", F.col("horizon_days").cast("int").alias("horizon_days"), "scoring_date")
+    return schedule.agg(F.collect_list(row)).scalar()
 
 
 def customer_day_series(log: DataFrame) -> DataFrame:
@@ -60,12 +47,15 @@ def customer_day_series(log: DataFrame) -> DataFrame:
     )
 
 
-def _at_dates(series: DataFrame, rows: list[dict], date_field: str) -> DataFrame:
-    """One row per customer and schedule row, with the days before that row's date."""
-    x = series.select("contact_key", "days", F.explode(_schedule_column(rows)).alias("s"))
+def _at_dates(series: DataFrame, schedule: DataFrame, date_field: str, known_only: bool = False) -> DataFrame:
+    """One row per customer and schedule row, with the days before that row's date and after it.
+
+    With ``known_only`` days from the scoring date on are left out, as they lie ahead of a weekly run.
+    """
+    x = series.withColumn("schedule", _schedule_column(schedule)).select("contact_key", "days", F.explode("schedule").alias("s"))
     at = F.col(f"s.{date_field}")
     before = F.filter("days", lambda d: d["day"] < at)
-    after = F.filter("days", lambda d: d["day"] >= at)
+    after = F.filter("days", lambda d: (d["day"] >= at) & ((d["day"] < F.col("s.scoring_date")) | F.lit(not known_only)))
     return (
         x.select(
             "contact_key",
@@ -90,7 +80,21 @@ def training_tables_for_cutoffs(
     next_fill: int = config.NEXT_FILL,
 ) -> DataFrame:
     """The code-compatible training table of every scheduled cutoff, stacked."""
-    x = _at_dates(customer_day_series(log), schedule_rows(schedule), "cutoff")
+    return training_tables_from_series(customer_day_series(log), schedule, gap_fill, next_fill)
+
+
+def training_tables_from_series(
+    series: DataFrame,
+    schedule: DataFrame,
+    gap_fill: int = config.GAP_FILL,
+    next_fill: int = config.NEXT_FILL,
+    known_only: bool = False,
+) -> DataFrame:
+    """The stacked training tables from each customer's purchase days.
+
+    With ``known_only`` purchases from a row's scoring date on decide no label, as in a run on that date.
+    """
+    x = _at_dates(series, schedule, "cutoff", known_only)
     next_day = F.extract(F.lit("DAY"), F.col("first_after") - F.col("last_time")).cast("int")
     return x.select(
         "cutoff",
@@ -103,20 +107,27 @@ def training_tables_for_cutoffs(
 
 def scoring_features_for_dates(log: DataFrame, schedule: DataFrame, gap_fill: int = config.GAP_FILL) -> DataFrame:
     """The code-compatible scoring features at every scheduled scoring date, stacked."""
-    x = _at_dates(customer_day_series(log), schedule_rows(schedule), "scoring_date")
+    x = _at_dates(customer_day_series(log), schedule, "scoring_date")
     return x.select("scoring_date", "contact_key", *compat_gap_columns(F.col("recent_days"), gap_fill))
 
 
 def scoring_features_with_outcome(
     log: DataFrame, schedule: DataFrame, gap_fill: int = config.GAP_FILL
+) -> DataFrame:
+    """Scoring features at every scheduled scoring date, with what happened next."""
+    return scoring_with_outcome_from_series(customer_day_series(log), schedule, gap_fill)
+
+
+def scoring_with_outcome_from_series(
+    series: DataFrame, schedule: DataFrame, gap_fill: int = config.GAP_FILL
 ) -> DataFrame:
     """Scoring features at every scheduled scoring date, with what happened next.
 
     ``bought_next_week`` is 1 when the customer bought in
     ``[scoring_date, scoring_date + horizon_days)``, the week the prediction
-    is about.
+    is about. ``series`` has each customer's purchase days.
     """
-    x = _at_dates(customer_day_series(log), schedule_rows(schedule), "scoring_date")
+    x = _at_dates(series, schedule, "scoring_date")
     end = F.date_add(F.col("scoring_date"), F.col("horizon_days"))
     bought = F.coalesce(F.col("first_day_after") < end, F.lit(False))
     return x.select(
@@ -130,17 +141,18 @@ def scoring_features_with_outcome(
 
 def label_balance(log: DataFrame, schedule: DataFrame) -> DataFrame:
     """Per cutoff: customers with history and positives under both label definitions."""
-    x = _at_dates(customer_day_series(log), schedule_rows(schedule), "cutoff")
+    x = _at_dates(customer_day_series(log), schedule, "cutoff")
     next_day = F.extract(F.lit("DAY"), F.col("first_after") - F.col("last_time"))
     compat = F.coalesce(next_day <= F.col("horizon_days"), F.lit(False))
     window_end = F.date_add(F.col("cutoff"), F.col("horizon_days"))
     documented = F.coalesce(F.col("first_day_after") < window_end, F.lit(False))
-    return x.groupBy("cutoff").agg(
+    counts = x.groupBy("cutoff").agg(
         F.count(F.lit(1)).alias("n_customers"),
         F.count(F.when(compat, 1)).alias("compat_positive"),
         F.count(F.when(documented, 1)).alias("documented_positive"),
         F.count(F.when(compat != documented, 1)).alias("n_disagree"),
     )
+    return schedule.select("cutoff").join(counts, "cutoff", "left").fillna(0)
 
 
 def feature_drift(

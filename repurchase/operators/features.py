@@ -197,8 +197,7 @@ def training_and_scoring_summary(
     ts = F.col("date_key")
     day = purchase_day(ts)
     return (
-        log.where(ts.isNotNull())
-        .groupBy("contact_key")
+        log.groupBy("contact_key")  # undated rows too, so that their keys are checked
         .agg(
             F.max(F.when(ts < start, ts)).alias("last_purchase_date"),
             F.min(F.when(ts >= start, ts)).alias("first_purchase_date"),
@@ -206,6 +205,7 @@ def training_and_scoring_summary(
             F.collect_set(F.when(ts < start, day)).alias("history_days"),
             F.collect_set(F.when(ts < scoring, day)).alias("all_scoring_days"),
         )
+        .where("last_purchase_date is not null or first_purchase_date is not null")
         .select(
             "contact_key",
             "last_purchase_date",

@@ -8,10 +8,13 @@ per-customer step as at most one row per calendar day.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repurchase.functions.dates import purchase_day
+from repurchase import config
+from repurchase.functions.dates import midnight, purchase_day
 from repurchase.sources.transactions import read_log
 
 def _rows():
@@ -95,6 +98,32 @@ def approx_gap_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
+def return_curve(log: DataFrame, before: dt.date = config.SCORING_DATE) -> DataFrame:
+    """Share of purchases followed by another within so many days, from the purchase days before ``before``.
+
+    A customer who hasn't returned counts as waiting for as long as the log could tell, so recent purchases don't
+    make returns look rarer than they are.
+    """
+    dated = log.where(F.col("date_key") < midnight(before))
+    days = dated.groupBy("contact_key").agg(F.array_sort(F.collect_set(purchase_day(F.col("date_key")))).alias("days"))
+    end = F.array(F.date_sub(F.lit(before), 1))
+    waits = days.select(
+        F.posexplode(F.zip_with("days", F.concat(F.slice("days", 2, F.size("days")), end), lambda a, b: F.datediff(b, a))),
+        F.size("days").alias("n"),
+    )
+    lengths = waits.groupBy(F.col("col").alias("days")).agg(
+        F.count("*").alias("waits"), F.count(F.when(F.col("pos") < F.col("n") - 1, 1)).alias("n_returned")
+    )
+    longer = Window.orderBy(F.desc("days"))  # over one row for each length
+    share = 1 - F.product(1 - F.col("n_returned") / F.col("n_waiting")).over(Window.orderBy("days"))
+    curve = lengths.withColumn("n_waiting", F.sum("waits").over(longer)).where("n_returned > 0")
+    return curve.select("days", "n_waiting", "n_returned", share.alias("share_returned"))
+
+
+def run_return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return return_curve(read_log(spark, data_dir))
+
+
 def run_purchase_gap_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchase_gap_series(read_log(spark, data_dir))
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repurchase.functions.dates import week_start
+from repurchase.session import materialized
 from repurchase.sources.transactions import read_log
 
 def _rows():
@@ -151,6 +152,7 @@ def weekly_repeat_rate(log: DataFrame) -> DataFrame:
 
 def weekly_sales_moving_average(weekly: DataFrame, weeks: int = 4) -> DataFrame:
     """Revenue per week over a gap-free series with a trailing ``weeks``-week mean."""
+    weekly = materialized(weekly)  # a row for each week, read twice
     bounds = weekly.agg(F.min("week_start").alias("lo"), F.max("week_start").alias("hi"))
     series = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
     filled = series.join(weekly.select("week_start", "total_revenue"), "week_start", "left").select(
@@ -162,6 +164,7 @@ def weekly_sales_moving_average(weekly: DataFrame, weeks: int = 4) -> DataFrame:
 
 def weekly_sales_year_over_year(weekly: DataFrame) -> DataFrame:
     """Weekly revenue against the same week 52 weeks (364 days) earlier."""
+    weekly = materialized(weekly)  # a row for each week, read twice
     prior = weekly.select(F.col("week_start").alias("prior_week"), F.col("total_revenue").alias("prior_revenue"))
     return (
         weekly.select("week_start", "total_revenue")

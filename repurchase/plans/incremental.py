@@ -26,7 +26,7 @@ from repurchase import config
 from repurchase.functions.dates import midnight, purchase_day
 from repurchase.functions.gaps import documented_gap_columns, latest_days
 from repurchase.session import run_dir
-from repurchase.sources.change_log import append_changes, current_rows
+from repurchase.sources.change_log import append_changes, compact, current_rows
 from repurchase.sources.transactions import read_log
 
 STATE_DAYS = 4
@@ -103,7 +103,9 @@ def upsert_state(
     """
     changed = merged_customers(stored_state(spark, state_path, batch_id), delivery, as_of)
     append_changes(changed, batch_id, state_path)
-    return spark.read.schema(STATE_SCHEMA).parquet(f"{state_path}/batch_id={batch_id}")
+    # A delivery without dated rows writes no partition, so the batch is looked up in the whole log.
+    log = spark.read.schema(f"{STATE_SCHEMA}, batch_id bigint").parquet(state_path)
+    return log.where(F.col("batch_id") == batch_id).drop("batch_id")
 
 
 def feature_state_upsert(
@@ -121,6 +123,30 @@ def feature_state_upsert(
     return stored_state(spark, state_path).select(*STATE_COLUMNS)
 
 
+def state_from_deliveries(
+    spark: SparkSession, tx: DataFrame, state_path: str, cuts: list[dt.date], compact_after: set[int]
+) -> DataFrame:
+    """The state after merging ``tx`` in deliveries cut at ``cuts`` by arrival, compacting after some of them."""
+    edges = [None, *cuts, None]
+    for batch, (start, end) in enumerate(zip(edges, edges[1:])):
+        delivery = tx
+        if start is not None:
+            delivery = delivery.where(F.col("received_at") >= midnight(start))
+        if end is not None:
+            delivery = delivery.where(F.col("received_at") < midnight(end))
+        upsert_state(spark, state_path, batch, delivery)
+        if batch in compact_after:
+            compact(spark, state_path, ["contact_key"], ["last_days", "n_days"], STATE_SCHEMA)
+    return stored_state(spark, state_path).select(*STATE_COLUMNS)
+
+
+def run_customer_state_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer states after half-yearly deliveries, compacted midway and at the end."""
+    path = f"{run_dir(spark, 'compacted_state')}/state"
+    cuts = [dt.date(2020, 7, 1), dt.date(2021, 1, 1), dt.date(2021, 7, 1)]
+    return state_from_deliveries(spark, read_log(spark, data_dir), path, cuts, compact_after={1, 3})
+
+
 def run_feature_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{run_dir(spark, 'feature_state')}/state"
     return feature_state_upsert(spark, read_log(spark, data_dir), path)

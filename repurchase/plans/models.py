@@ -24,12 +24,15 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repurchase import config
 from repurchase.functions.hashing import fold_number, split_label
-from repurchase.operators.features import training_table
+from repurchase.operators.features import documented_training_table, training_table
+from repurchase.operators.ranking import global_positions
+from repurchase.session import materialized
 from repurchase.sources.transactions import read_log
 
 MODEL_ORDER = ("logistic_regression", "naive_bayes", "random_forest")
@@ -59,7 +62,8 @@ def train_validation_split(table: DataFrame, salt: str = config.SPLIT_SALT) -> D
 def kfold_assign(
     table: DataFrame, split_salt: str = config.SPLIT_SALT, fold_salt: str = config.FOLD_SALT, n_folds: int = config.N_FOLDS
 ) -> DataFrame:
-    train = with_split(table, split_salt).where(F.col("split") == "train")
+    # Stored first: else the filter, and with it the hash, would move below the aggregate to every log row.
+    train = with_split(materialized(table.select("contact_key")), split_salt).where(F.col("split") == "train")
     return with_folds(train, fold_salt, n_folds).select("contact_key", "fold")
 
 
@@ -104,37 +108,30 @@ def estimator(name: str, n_rows: int | None = None, max_iter: int = 100, max_dep
     raise KeyError(f"unknown model {name!r}; expected one of {MODEL_ORDER}")
 
 
-def _parallelism(spark: SparkSession) -> int:
-    try:
-        return int(spark.sparkContext.defaultParallelism)
-    except Exception:
-        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-def balanced(rows: DataFrame) -> DataFrame:
-    """Rows spread over the cluster's cores by customer key, sorted inside each part.
+def balanced(rows: DataFrame, partitions: int = config.FIT_PARTITIONS) -> DataFrame:
+    """Rows spread over ``partitions`` by customer key, sorted inside each.
 
     Adaptive execution may pack a small training table into one partition,
-    which would run every iteration of an MLlib fit as a single task. Hashing
-    by key over the default parallelism spreads the work, and sorting within
-    partitions fixes which rows a seeded sampler sees in which order, so reruns
-    with the same seed give the same model.
+    which would run every iteration of an MLlib fit as a single task. A seeded
+    sampler draws by partition, so the number is fixed rather than taken from
+    the cluster: the same seed gives the same model on any number of cores.
     """
     if "contact_key" not in rows.columns:
         return rows
-    return rows.repartition(_parallelism(rows.sparkSession), "contact_key").sortWithinPartitions("contact_key")
+    return rows.repartition(partitions, "contact_key").sortWithinPartitions("contact_key")
 
 
 def fit(name: str, train: DataFrame, features: Sequence[str], **kwargs) -> PipelineModel:
     """Assemble ``features`` and fit the named model on ``train``."""
     train = balanced(train).persist()
-    counts = require_two_classes(train, "training part")
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    est = estimator(name, n_rows=sum(counts.values()), **kwargs)
-    typed = train.withColumn(LABEL, F.col(LABEL).cast("double"))
-    model = Pipeline(stages=[assembler, est]).fit(typed)
-    train.unpersist()
-    return model
+    try:
+        counts = require_two_classes(train, "training part")
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        est = estimator(name, n_rows=sum(counts.values()), **kwargs)
+        typed = train.withColumn(LABEL, F.col(LABEL).cast("double"))
+        return Pipeline(stages=[assembler, est]).fit(typed)
+    finally:
+        train.unpersist()
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -185,6 +182,25 @@ def holdout_confusion(table: DataFrame, features: Sequence[str] = config.COMPAT_
     return table.sparkSession.createDataFrame(cells, "actual int, predicted int, n bigint")
 
 
+def targeting_lift(table: DataFrame, features: Sequence[str] = config.DOCUMENTED_FEATURES, groups: int = 10, **kwargs) -> DataFrame:
+    """Buyers among held-out customers in ``groups`` equal parts of the forest's ranking, likeliest first.
+
+    ``lift`` is a part's share of buyers against that of all held-out customers.
+    """
+    _, split, scored = holdout(table, features, **kwargs)
+    likeliest = scored.select("contact_key", F.col(LABEL).alias("bought"), vector_to_array("probability")[1].alias("chance"))
+    ranked = global_positions(likeliest, [F.desc("chance"), F.asc("contact_key")])
+    split.unpersist()
+    n, buyers = ranked.agg(F.count("*"), F.sum("bought")).first()
+    small, larger = divmod(n, groups)
+    ahead = larger * (small + 1)  # customers in the groups that have one more
+    position = F.col("position")
+    number = F.when(position <= ahead, F.ceil(position / (small + 1))).otherwise(larger + F.ceil((position - ahead) / max(small, 1)))
+    parts = ranked.groupBy(number.cast("int").alias("group_no")).agg(F.count("*").alias("n_customers"), F.sum("bought").cast("bigint").alias("n_buyers"))
+    rate = F.col("n_buyers") / F.col("n_customers")
+    return parts.withColumn("buyer_rate", rate).withColumn("lift", rate / F.lit(buyers / n if buyers else None).cast("double"))
+
+
 def cross_validate(
     table: DataFrame,
     features: Sequence[str] = config.COMPAT_FEATURES,
@@ -199,7 +215,7 @@ def cross_validate(
     goes to the earlier model in ``models``).
     """
     spark = table.sparkSession
-    train = with_folds(with_split(table).where(F.col("split") == "train"), n_folds=n_folds).cache()
+    train = with_folds(with_split(materialized(table)).where(F.col("split") == "train"), n_folds=n_folds).cache()
     sizes = {r["fold"]: r["n"] for r in train.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
     for fold in range(n_folds):
         if not sizes.get(fold):
@@ -290,6 +306,10 @@ def run_holdout_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_confusion(_table(spark, data_dir))
 
 
+def run_targeting_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return targeting_lift(documented_training_table(read_log(spark, data_dir)))
+
+
 def run_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_validate(_table(spark, data_dir))
 

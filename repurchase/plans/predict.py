@@ -12,6 +12,7 @@ gaps with their mean and deviation, and the label "bought in the target week".
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import logging
 from collections.abc import Sequence
@@ -25,11 +26,12 @@ from repurchase import config
 from repurchase.operators.features import (
     compat_tables_from_summary,
     documented_tables_from_summary,
+    scoring_features,
     training_and_scoring_summary,
     training_table,
 )
 from repurchase.plans.models import LABEL, fit, forest_summary, predict, with_split
-from repurchase.session import run_dir, shared_dir
+from repurchase.session import materialized, run_dir
 from repurchase.sources.sinks import read_predictions, write_predictions
 from repurchase.sources.transactions import read_log
 
@@ -61,8 +63,7 @@ def predict_next_week(
         raise ValueError(f"unknown variant {variant!r}")
     # One scan of the log serves training and scoring; the per-customer summary
     # is materialised in the shared folder and both tables are read from it.
-    shared_dir(tx.sparkSession)
-    summary = training_and_scoring_summary(tx).checkpoint(eager=True)
+    summary = materialized(training_and_scoring_summary(tx))
     if variant == "compat":
         table, scoring = compat_tables_from_summary(summary)
         features = config.COMPAT_FEATURES
@@ -100,12 +101,29 @@ def train_forest(
     table: DataFrame, features: Sequence[str], model_path: str, **model_kwargs
 ) -> tuple[PipelineModel, DataFrame]:
     """Fit the shipped forest on the training part and save it for later scoring."""
-    split = with_split(table)
+    split = with_split(materialized(table))
     model = fit("random_forest", split.where(F.col("split") == "train"), features, **model_kwargs)
     model.write().overwrite().save(model_path)
     return model, forest_summary(table.sparkSession, model, features, model_path)
 
 
+def score_with_saved_model(tx: DataFrame, model_path: str, predictions_path: str, as_of: dt.date) -> DataFrame:
+    """Predict every customer with a purchase before ``as_of`` by the model stored at ``model_path``.
+
+    The predictions are written like those of ``predict_next_week``, replacing earlier ones, and read back.
+    """
+    scored = predict(PipelineModel.load(model_path), scoring_features(tx, as_of))
+    write_predictions(scored.select("contact_key", F.col("predicted").alias("prediction")), predictions_path)
+    return read_predictions(tx.sparkSession, predictions_path)
+
+
+def run_score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and store the forest at the cutoff, then score the week after the next from the stored model."""
+    out, tx = run_dir(spark, "score_with_saved_model"), read_log(spark, data_dir)
+    train_forest(training_table(tx), config.COMPAT_FEATURES, f"{out}/model")
+    return score_with_saved_model(tx, f"{out}/model", f"{out}/predictions", config.SCORING_DATE + dt.timedelta(days=7))
+
+
 def run_predict_next_week(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "predict_next_week")
     run = predict_next_week(read_log(spark, data_dir), out, "compat")

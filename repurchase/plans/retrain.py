@@ -22,9 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repurchase import config
-from repurchase.operators.backtest import schedule_rows, scoring_features_with_outcome, training_tables_for_cutoffs
+from repurchase.operators.backtest import (
+    customer_day_series,
+    schedule_rows,
+    scoring_with_outcome_from_series,
+    training_tables_for_cutoffs,
+    training_tables_from_series,
+)
 from repurchase.plans.models import LABEL, SingleClassError, balanced, class_counts, fit, predict, with_split
-from repurchase.session import run_dir
+from repurchase.session import materialized, run_dir
 from repurchase.sources.tables import read_table
 from repurchase.sources.transactions import read_log
 
@@ -40,6 +46,18 @@ def _by_cutoff(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _fitted_predictions(train: DataFrame, rows: DataFrame, features, model_kwargs) -> DataFrame:
+    """``rows`` with ``predicted`` from a forest fitted on ``train``.
+
+    Where all of ``train`` has one class, that class is the prediction; without any rows it is 0.
+    """
+    try:
+        return predict(fit("random_forest", train, features, **model_kwargs), rows)
+    except SingleClassError:
+        only = next(iter(class_counts(train)), 0)
+        return rows.withColumn("predicted", F.lit(int(only)))
+
+
 def stacked_tables(tx: DataFrame, schedule: DataFrame) -> DataFrame:
     """Training tables of every cutoff with their split, materialised once by cutoff."""
     return _by_cutoff(with_split(training_tables_for_cutoffs(tx, schedule)), "stacked_training_tables")
@@ -53,12 +71,10 @@ def _retrain_one(stacked: DataFrame, cutoff, features, model_kwargs):
         F.count(F.when(F.col("split") == "train", 1)).alias("n_train"),
     ).collect()[0]
     accuracy = None
-    try:
-        model = fit("random_forest", rows.where(F.col("split") == "train"), features, **model_kwargs)
-        scored = predict(model, rows.where(F.col("split") == "validation"))
+    if 0 < sizes["pos"] < sizes["n"]:
+        parts = [rows.where(F.col("split") == part) for part in ("train", "validation")]
+        scored = _fitted_predictions(*parts, features, model_kwargs)
         accuracy = scored.agg(F.avg((F.col("predicted") == F.col(LABEL)).cast("double"))).collect()[0][0]
-    except SingleClassError:
-        accuracy = None
     return (cutoff, sizes["n"], sizes["pos"], sizes["n_train"], accuracy)
 
 
@@ -91,16 +107,11 @@ BACKTEST_SCHEMA = (
 )
 
 
-def _backtest_one(stacked: DataFrame, scoring: DataFrame, cutoff, features, model_kwargs):
+def _backtest_one(stacked: DataFrame, scoring: DataFrame, cutoff, scoring_date, features, model_kwargs):
     rows = stacked.where((F.col("cutoff") == F.lit(cutoff)) & (F.col("split") == "train"))
     week = scoring.where(F.col("cutoff") == F.lit(cutoff))
-    try:
-        model = fit("random_forest", rows, features, **model_kwargs)
-    except SingleClassError:
-        return None
-    scored = predict(model, week)
+    scored = _fitted_predictions(rows, week, features, model_kwargs)
     s = scored.agg(
-        F.min("scoring_date").alias("scoring_date"),
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(F.col("predicted") == 1, 1)).alias("pred"),
         F.count(F.when(F.col("bought_next_week") == 1, 1)).alias("bought"),
@@ -108,7 +119,7 @@ def _backtest_one(stacked: DataFrame, scoring: DataFrame, cutoff, features, mode
     ).collect()[0]
     precision = s["hit"] / s["pred"] if s["pred"] else None
     recall = s["hit"] / s["bought"] if s["bought"] else None
-    return (cutoff, s["scoring_date"], s["n"], s["pred"], s["bought"], s["hit"], precision, recall)
+    return (cutoff, scoring_date, s["n"], s["pred"], s["bought"], s["hit"], precision, recall)
 
 
 def prediction_backtest(
@@ -123,16 +134,17 @@ def prediction_backtest(
     For every scheduled week the forest is fitted on that cutoff's training
     part, every customer seen before the scoring date is scored, and the
     predictions are compared with who actually bought in the following
-    ``horizon_days``: counts, precision and recall per week. Weeks whose
-    training part holds one class are left out.
+    ``horizon_days``: counts, precision and recall per week. As in a run on the
+    scoring date, no training label depends on purchases from that date on.
     """
     spark = tx.sparkSession
-    stacked = stacked_tables(tx, schedule)
-    scoring = _by_cutoff(scoring_features_with_outcome(tx, schedule), "stacked_scoring_features")
-    cutoffs = sorted({r["cutoff"] for r in schedule_rows(schedule)})
+    series = materialized(customer_day_series(tx))
+    stacked = _by_cutoff(with_split(training_tables_from_series(series, schedule, known_only=True)), "backtest_training_tables")
+    scoring = _by_cutoff(scoring_with_outcome_from_series(series, schedule), "stacked_scoring_features")
+    weeks = sorted({(r["cutoff"], r["scoring_date"]) for r in schedule_rows(schedule)})
     with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
-        results = list(pool.map(lambda c: _backtest_one(stacked, scoring, c, features, model_kwargs), cutoffs))
-    return spark.createDataFrame([r for r in results if r is not None], BACKTEST_SCHEMA)
+        results = list(pool.map(lambda week: _backtest_one(stacked, scoring, *week, features, model_kwargs), weeks))
+    return spark.createDataFrame(results, BACKTEST_SCHEMA)
 
 
 def warm_start_mlp(

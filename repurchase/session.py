@@ -6,7 +6,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app_name: str = "repurchase", cores: int | str = "*") -> SparkSession:
@@ -55,6 +55,12 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared folder, so later steps neither repeat nor rewrite its plan."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/repurchase/{job}/{uuid.uuid4().hex}"

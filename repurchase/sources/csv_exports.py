@@ -13,7 +13,8 @@ A data line is bad, for the first reason that applies, when it is
 * ``bad_date``: a non-empty date not in one of the forms ``YYYY-MM-DD``,
   ``YYYY-MM-DD HH:MM:SS``, ``YYYY-MM-DDTHH:MM:SS`` or ``YYYYMMDD`` (or not a
   real calendar date);
-* ``bad_number``: a non-empty measure that is not a decimal number.
+* ``bad_number``: a non-empty measure that is not a decimal number, or too
+  large for its column.
 
 The header row of each file is joined to its data lines on ``file_name``; a
 very large file is a skewed key that adaptive execution splits. Per-file
@@ -44,13 +45,13 @@ MEASURES = ("core_quantity", "other_quantity", "core_revenue", "other_revenue")
 REASONS = ("blank", "field_count", "bad_key", "bad_date", "bad_number")
 
 # Accepted date_key texts: YYYY-MM-DD, YYYY-MM-DD HH:MM:SS, YYYY-MM-DDTHH:MM:SS, YYYYMMDD.
-_DATE_FORMS = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?|[0-9]{8})$"
-_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+_DATE_FORMS = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?|[0-9]{8})\z"
+_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
 def clean_line(line: Column) -> Column:
     """The line without a leading byte-order mark or a trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, "^﻿", ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(line, "^﻿", ""), r"\r\z", "")
 
 
 def parse_date_text(text: Column) -> Column:
@@ -69,21 +70,27 @@ def parse_date_text(text: Column) -> Column:
     return F.when(text.rlike(_DATE_FORMS), ts)
 
 
+def _measure(name: str) -> Column:
+    """The typed value of a measure's text; null if its column can't hold it."""
+    kind = "bigint" if name.endswith("quantity") else "decimal(18,2)"
+    return F.col(name).try_cast("decimal(38,6)").try_cast(kind)
+
+
 def _empty_to_null(value: Column) -> Column:
     return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
 
 
 def bound_lines(lines: DataFrame) -> DataFrame:
-    """Data lines with their file's header, the raw field texts by name and a reason code.
+    """All lines with their file's header, the raw field texts by name and a reason code.
 
     Columns: file_name, line_no, the eight log fields as text (null when empty
-    or absent), ``reason`` (null for a good line) and ``has_transaction``.
+    or absent), ``reason`` (null for a good line and the header) and ``has_transaction``.
     """
     cleaned = lines.select("file_name", "line_no", clean_line(F.col("line")).alias("text"))
     headers = cleaned.where(F.col("line_no") == 1).select(
         "file_name", F.split("text", ";", -1).alias("header")
     )
-    data = cleaned.where(F.col("line_no") > 1).withColumn("fields", F.split("text", ";", -1))
+    data = cleaned.withColumn("fields", F.split("text", ";", -1))
     joined = data.join(headers, "file_name", "left")
     by_name = joined.select(
         "file_name",
@@ -100,7 +107,7 @@ def bound_lines(lines: DataFrame) -> DataFrame:
     )
     bad_number = F.lit(False)
     for m in MEASURES:
-        bad_number = bad_number | F.coalesce(~F.col(m).rlike(_NUMBER), F.lit(False))
+        bad_number = bad_number | (F.col(m).isNotNull() & (~F.col(m).rlike(_NUMBER) | _measure(m).isNull()))
     checked = by_name.withColumns(
         {
             "key_ok": canonical_key(F.col("contact_key")).isNotNull(),
@@ -109,7 +116,8 @@ def bound_lines(lines: DataFrame) -> DataFrame:
         }
     )
     reason = (
-        F.when(F.col("text") == "", "blank")
+        F.when(F.col("line_no") == 1, F.lit(None))
+        .when(F.col("text") == "", "blank")
         .when(F.col("count_differs"), "field_count")
         .when(~F.col("key_ok"), "bad_key")
         .when(~F.col("date_ok"), "bad_date")
@@ -129,18 +137,16 @@ def export_rejects(lines: DataFrame) -> DataFrame:
     return bound_lines(lines).where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
 
 
-def _file_status(bound: DataFrame, lines: DataFrame) -> DataFrame:
-    headers = lines.where(F.col("line_no") == 1).select(
-        "file_name",
-        F.array_contains(F.split(clean_line(F.col("line")), ";", -1), "transaction").alias("has_transaction"),
-    )
+def _file_status(bound: DataFrame) -> DataFrame:
+    """One aggregate by file; a file without a header line has a status too."""
     per_file = bound.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("n_data_lines"),
+        F.count(F.when(F.col("line_no") > 1, 1)).alias("n_data_lines"),
         F.min(F.when(F.col("reason").isNotNull(), F.struct("line_no", "reason"))).alias("first_bad"),
+        F.max("has_transaction").alias("has_transaction"),
     )
-    return headers.join(per_file, "file_name", "left").select(
+    return per_file.select(
         "file_name",
-        F.coalesce("n_data_lines", F.lit(0)).cast("bigint").alias("n_data_lines"),
+        "n_data_lines",
         F.col("first_bad").isNull().alias("accepted"),
         F.col("first_bad.line_no").alias("first_bad_line"),
         F.col("first_bad.reason").alias("first_reason"),
@@ -149,12 +155,9 @@ def _file_status(bound: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _accepted(bound: DataFrame, status: DataFrame) -> DataFrame:
-    good = bound.join(status.where(F.col("accepted")).select("file_name"), "file_name", "left_semi")
+    good = bound.where(F.col("line_no") > 1).join(status.where(F.col("accepted")).select("file_name"), "file_name", "left_semi")
     ts = parse_date_text(F.col("date_key"))
-    cq = F.col("core_quantity").cast("decimal(38,6)").cast("bigint")
-    oq = F.col("other_quantity").cast("decimal(38,6)").cast("bigint")
-    cr = F.col("core_revenue").cast("decimal(38,6)").cast("decimal(18,2)")
-    orv = F.col("other_revenue").cast("decimal(38,6)").cast("decimal(18,2)")
+    cq, oq, cr, orv = map(_measure, MEASURES)
     return good.select(
         "file_name",
         F.col("line_no").cast("int").alias("line_no"),
@@ -166,20 +169,20 @@ def _accepted(bound: DataFrame, status: DataFrame) -> DataFrame:
         oq.alias("other_quantity"),
         cr.alias("core_revenue"),
         orv.alias("other_revenue"),
-        (cq + oq).alias("total_quantity"),
+        F.try_add(cq, oq).alias("total_quantity"),
         (cr + orv).alias("total_revenue"),
     )
 
 
 def export_file_status(lines: DataFrame) -> DataFrame:
     """One row per file: data lines, accepted or not, first bad line and reason, transaction column."""
-    return _file_status(bound_lines(lines), lines)
+    return _file_status(bound_lines(lines))
 
 
 def accepted_rows(lines: DataFrame) -> DataFrame:
     """Typed rows of every file without a bad line, with file name and line number."""
     bound = bound_lines(lines)
-    return _accepted(bound, _file_status(bound, lines))
+    return _accepted(bound, _file_status(bound))
 
 
 def load_exports(lines: DataFrame, table_path: str, status_path: str) -> DataFrame:
@@ -191,7 +194,7 @@ def load_exports(lines: DataFrame, table_path: str, status_path: str) -> DataFra
     """
     shared_dir(lines.sparkSession)
     bound = bound_lines(lines).checkpoint(eager=True)
-    _file_status(bound, lines).write.mode("overwrite").parquet(status_path)
+    _file_status(bound).write.mode("overwrite").parquet(status_path)
     status = lines.sparkSession.read.parquet(status_path)
     _accepted(bound, status).write.mode("append").parquet(table_path)
     return lines.sparkSession.read.parquet(table_path)

@@ -10,10 +10,12 @@ fails the job, as does an invalid customer key.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repurchase.sources.csv_exports import parse_date_text
+from repurchase.sources.csv_exports import clean_line, parse_date_text
 from repurchase.sources.transactions import type_log
 
 _COLUMNS = (
@@ -36,8 +38,20 @@ def _checked_date(text):
 
 
 def read_transaction_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The typed log from ``;``-separated files with a header row at ``path``."""
-    raw = spark.read.option("sep", ";").option("header", True).option("inferSchema", False).csv(path)
+    """The typed log from ``;``-separated files with a header row at ``path``.
+
+    Files are read in groups of one header, as Spark binds all files of a read to the first one's.
+    """
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), clean_line(F.col("value")).alias("header"))
+    headers = lines.where(F.array_contains(F.split("header", ";"), "contact_key")).groupBy("header")
+    groups = [row["files"] for row in headers.agg(F.collect_set("file").alias("files")).collect()]
+    if not groups:
+        raise ValueError(f"no file with a contact_key column at {path}")
+    return reduce(DataFrame.unionByName, [_read_group(spark, files) for files in groups])
+
+
+def _read_group(spark: SparkSession, files: list[str]) -> DataFrame:
+    raw = spark.read.option("sep", ";").option("header", True).option("inferSchema", False).csv(files)
     present = set(raw.columns)
 
     def text(name):

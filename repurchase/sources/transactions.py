@@ -81,21 +81,38 @@ def assert_valid_keys(raw: DataFrame) -> None:
 def write_typed_log(raw: DataFrame, path: str) -> None:
     """Validate every key, then write the typed log as a Parquet table at ``path``.
 
-    The write job evaluates every key; an invalid one aborts it before commit,
-    so no partial table is left behind.
+    Keys are checked first, as the write removes the table that it replaces: an
+    invalid key leaves an earlier table as it is.
     """
+    assert_valid_keys(raw)
     type_log(raw, validate_keys=True).write.mode("overwrite").parquet(path)
 
 
 def load_transactions(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
     """Type the ``purchase_log`` table of ``data_dir``, write it to ``table_path`` and read it back.
 
-    The write evaluates every key; one invalid key fails the job and nothing is
-    committed.
+    One invalid key fails the job before anything is written.
     """
     write_typed_log(read_table(spark, data_dir, "purchase_log"), table_path)
     return spark.read.parquet(table_path).select(*TYPED_COLUMNS)
 
 
+def corrected_transactions(tx: DataFrame) -> DataFrame:
+    """Each transaction once, as the whole row that arrived last; rows without an id all stay.
+
+    Of different rows that arrived together the greatest is kept, comparing columns in order.
+    """
+    version = F.struct("received_at", *[c for c in TYPED_COLUMNS if c != "received_at"])
+    latest = tx.where("transaction is not null").groupBy("transaction").agg(F.max(version).alias("row"))
+    return latest.select("row.*").select(*TYPED_COLUMNS).union(tx.where("transaction is null").select(*TYPED_COLUMNS))
+
+
+def run_corrected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the log without repeated, re-sent and superseded rows, so that they don't inflate sales."""
+    path = f"{run_dir(spark, 'corrected_transactions')}/log"
+    corrected_transactions(read_log(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_transactions(spark, data_dir, f"{run_dir(spark, 'load_transactions')}/typed_log")

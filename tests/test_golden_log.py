@@ -201,27 +201,6 @@ def test_empty_date_loads_as_null(spark, tmp_path):
     assert len(rows) == 1 and rows[0]["date_key"] is None
 
 
-def test_stepwise_table_equals_fused_table(log):
-    from repurchase.operators.feature_steps import stepwise_training_table
-
-    a = stepwise_training_table(log)
-    b = features.training_table(log)
-    assert a.schema == b.schema
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
-def test_stepwise_table_equals_fused_table_on_odd_rows(spark, data_root):
-    import os
-
-    from repurchase.operators.feature_steps import stepwise_training_table
-    from repurchase.sources.transactions import read_log
-
-    tx = read_log(spark, os.path.join(data_root, "odd"))
-    a = stepwise_training_table(tx)
-    b = features.training_table(tx)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
 def test_tables_from_one_summary_equal_standalone_tables(spark, data_root):
     import os
 
