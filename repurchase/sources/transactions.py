@@ -16,6 +16,7 @@ and aggregate follows it.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkValueError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,7 +76,7 @@ def assert_valid_keys(raw: DataFrame) -> None:
     """Fail fast when any raw key is invalid; reads only the key column."""
     bad = raw.select("contact_key").where(~is_valid_key(F.col("contact_key"))).limit(1).collect()
     if bad:
-        raise ValueError(f"invalid customer key: {bad[0]['contact_key']!r}")
+        raise PySparkValueError(f"invalid customer key: {bad[0]['contact_key']!r}")
 
 
 def write_typed_log(raw: DataFrame, path: str) -> None:
