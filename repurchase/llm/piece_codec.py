@@ -27,6 +27,12 @@ class PieceCodec:
 
     def __init__(self, model: PieceModel):
         self.model = model
+        self.tree: dict = {}  # pieces by their characters; a node holds the piece that ends there under ""
+        for piece in model.ids:
+            node = self.tree
+            for char in piece:
+                node = node.setdefault(char, {})
+            node[""] = piece
         self.chunk_ids = Memo(lambda chunk: np.fromiter(self.stream(chunk), np.int32).tobytes(), limit=400_000)
 
     def _ids(self, piece: str, char: str) -> list[int]:
@@ -34,19 +40,19 @@ class PieceCodec:
 
     def stream(self, chars: Iterable[str]) -> Iterator[int]:
         """Ids of the text that ``chars`` spell, given out as soon as they are final."""
-        ids, prefixes, stays, window = self.model.ids, self.model.prefixes, self.model.stays, self.model.longest
+        tree, stays, window = self.tree, self.model.stays, self.model.longest
         best = {0: (0, UNKNOWN, "")}  # boundary: the one before it, the piece between, its last character
-        opened: list[tuple[int, str]] = []  # places from which a piece may still grow, with the text since
+        opened: list[tuple[int, dict]] = []  # places from which a piece may still grow, with the node reached since
         done = at = 0
         for at, char in enumerate(chars, 1):
-            opened.append((at - 1, ""))
+            opened.append((at - 1, tree))
             grown, step = [], None
-            for start, text in opened:
-                text += char
-                if step is None and text in ids and ((before := best[start][1]) == UNKNOWN or stays[before, text]):
-                    step = start, text, char
-                if text in prefixes:
-                    grown.append((start, text))
+            for start, node in opened:
+                if (node := node.get(char)) is None:
+                    continue
+                grown.append((start, node))
+                if step is None and (piece := node.get("")) and ((before := best[start][1]) == UNKNOWN or stays[before, piece]):
+                    step = start, piece, char
             best[at], opened = step or (at - 1, UNKNOWN, char), grown
             if at - done >= 2 * window:
                 ends = {at, *(start for start, _ in opened)}
