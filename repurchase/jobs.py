@@ -76,6 +76,7 @@ JOBS: dict[str, Job] = {
     "train_random_forest": predict.run_train_random_forest,
     "predict_next_week": predict.run_predict_next_week,
     "predict_next_week_documented": predict.run_predict_next_week_documented,
+    "weekly_production_run": predict.run_weekly_production_run,
     "weekly_retrain": retrain.run_weekly_retrain,
     "warm_start_mlp": retrain.run_warm_start_mlp,
     "prediction_backtest": retrain.run_prediction_backtest,

@@ -8,6 +8,9 @@ customer seen before it, predict and write ``contact_key;prediction``.
 Two variants share the flow: ``compat`` uses the five gap features and the
 label of the shipped model; ``documented`` uses recency, three consecutive
 gaps with their mean and deviation, and the label "bought in the target week".
+
+The weekly run adds newly delivered export files to the log, moves the dates on and
+lets cross-validation choose the model.
 """
 
 from __future__ import annotations
@@ -30,9 +33,11 @@ from repurchase.operators.features import (
     training_and_scoring_summary,
     training_table,
 )
-from repurchase.plans.models import LABEL, fit, forest_summary, predict, with_split
+from repurchase.plans.models import LABEL, cross_validate, fit, forest_summary, predict, with_split
 from repurchase.session import materialized, run_dir
+from repurchase.sources.csv_exports import load_exports
 from repurchase.sources.sinks import read_predictions, write_predictions
+from repurchase.sources.tables import read_table
 from repurchase.sources.transactions import read_log
 
 log = logging.getLogger(__name__)
@@ -45,6 +50,8 @@ class PredictionRun:
     n_train: int
     n_validation: int
     validation_accuracy: float | None
+    model_name: str
+    mean_accuracies: dict[str, float]  # by model, where cross-validation chose it
 
 
 def predict_next_week(
@@ -52,10 +59,14 @@ def predict_next_week(
     output_dir: str,
     variant: str = "compat",
     model_name: str = "random_forest",
+    cutoff: dt.date = config.CUTOFF,
+    horizon_days: int = config.HORIZON_DAYS,
+    scoring_date: dt.date = config.SCORING_DATE,
     **model_kwargs,
 ) -> PredictionRun:
     """Train on the cutoff's table, validate, score at the scoring date and write.
 
+    With the model name ``auto``, the best by cross-validation on the training part is fitted.
     ``output_dir`` receives ``predictions/`` (the semicolon-separated file
     folder), ``model/`` (the fitted pipeline) and ``metrics.json``.
     """
@@ -63,13 +74,18 @@ def predict_next_week(
         raise ValueError(f"unknown variant {variant!r}")
     # One scan of the log serves training and scoring; the per-customer summary
     # is materialised in the shared folder and both tables are read from it.
-    summary = materialized(training_and_scoring_summary(tx))
+    summary = materialized(training_and_scoring_summary(tx, cutoff, horizon_days, scoring_date))
     if variant == "compat":
-        table, scoring = compat_tables_from_summary(summary)
+        table, scoring = compat_tables_from_summary(summary, horizon_days)
         features = config.COMPAT_FEATURES
     else:
-        table, scoring = documented_tables_from_summary(summary)
+        table, scoring = documented_tables_from_summary(summary, cutoff, scoring_date)
         features = config.DOCUMENTED_FEATURES
+    means: dict[str, float] = {}
+    if model_name == "auto":
+        folds = cross_validate(table, features).collect()  # a row for each model and fold
+        means = {row["model"]: row["mean_accuracy"] for row in folds}
+        model_name = next(row["model"] for row in folds if row["best"])
     split = with_split(table).cache()
     model = fit(model_name, split.where(F.col("split") == "train"), features, **model_kwargs)
     validation = predict(model, split.where(F.col("split") == "validation"))
@@ -85,6 +101,7 @@ def predict_next_week(
     metrics = {
         "variant": variant,
         "model": model_name,
+        "mean_accuracies": means,
         "n_train": n_all - stats["n"],
         "n_validation": stats["n"],
         "validation_accuracy": stats["acc"],
@@ -94,7 +111,23 @@ def predict_next_week(
         f"{output_dir}/metrics.json"
     )
     log.info("holdout accuracy %s", metrics)
-    return PredictionRun(predictions_path, model, n_all - stats["n"], stats["n"], stats["acc"])
+    return PredictionRun(predictions_path, model, n_all - stats["n"], stats["n"], stats["acc"], model_name, means)
+
+
+def weekly_production_run(
+    tx: DataFrame, lines: DataFrame, output_dir: str, cutoff: dt.date, scoring_date: dt.date, horizon_days: int = config.HORIZON_DAYS
+) -> DataFrame:
+    """Add the rows of delivered files to the log ``tx``, choose a model and predict the week from ``scoring_date``.
+
+    ``lines`` holds the files' text. A file with a bad line adds nothing; ``file_status`` in
+    ``output_dir`` tells why. Returns ``contact_key``, the chosen ``model`` and ``prediction``;
+    the folder also holds what ``predict_next_week`` writes.
+    """
+    delivered = load_exports(lines, f"{output_dir}/delivered", f"{output_dir}/file_status")
+    joined = tx.select("contact_key", "date_key").union(delivered.select("contact_key", "date_key"))
+    run = predict_next_week(joined, output_dir, "documented", "auto", cutoff, horizon_days, scoring_date)
+    predictions = read_predictions(tx.sparkSession, run.predictions_path)
+    return predictions.select("contact_key", F.lit(run.model_name).alias("model"), "prediction")
 
 
 def train_forest(
@@ -136,6 +169,13 @@ def run_predict_next_week_documented(spark: SparkSession, data_dir: str) -> Data
     return read_predictions(spark, run.predictions_path)
 
 
+def run_weekly_production_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run of the week after the standard scenario, with all export files as its delivery."""
+    week, out = dt.timedelta(days=7), run_dir(spark, "weekly_production_run")
+    log_so_far, lines = read_log(spark, data_dir), read_table(spark, data_dir, "export_lines")
+    return weekly_production_run(log_so_far, lines, out, config.CUTOFF + week, config.SCORING_DATE + week)
+
+
 def run_train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "train_random_forest")
     _, summary = train_forest(training_table(read_log(spark, data_dir)), config.COMPAT_FEATURES, f"{out}/model")

@@ -1,13 +1,14 @@
 """Bad input, stored state and reports, on rows made up for these tests."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from repurchase.operators.backtest import label_balance
 from repurchase.operators.gap_series import return_curve
-from repurchase.plans import incremental, models
+from repurchase.plans import incremental, models, predict
 from repurchase.sources import change_log, csv_exports, csv_files, transactions
 
 KEY = "00000000-0000-4000-8000-00000000000{}"
@@ -108,3 +109,19 @@ def test_lift_groups_share_out_all_held_out_customers(spark):
     assert len(parts) == 10 and max(sizes) - min(sizes) <= 1 and sizes == sorted(sizes, reverse=True)
     assert sum(r["lift"] * r["n_customers"] for r in parts) == pytest.approx(sum(sizes))
     assert parts[0]["buyer_rate"] == 1 and parts[-1]["buyer_rate"] == 0
+
+
+def test_weekly_run_takes_in_whole_files_only(spark, sf01, tmp_path):
+    header = "date_key;contact_key"
+    lines = [("good", 1, header), ("good", 2, f"2021-12-30;{KEY.format(1)}"), ("bad", 1, header), ("bad", 2, f"2021-12-30;{KEY.format(2)}"), ("bad", 3, "")]
+    lines = spark.createDataFrame(lines, "file_name string, line_no int, line string")
+    log = transactions.read_log(spark, sf01)
+    found = predict.weekly_production_run(log, lines, str(tmp_path), dt.date(2021, 12, 27), dt.date(2022, 1, 3))
+    customers = log.where("date_key < timestamp_ntz'2022-01-03'").select("contact_key").distinct().count()
+    assert found.count() == found.select("contact_key").distinct().count() == customers + 1
+    assert found.where(F.col("contact_key") == KEY.format(1)).count() == 1
+    metrics = json.loads(spark.read.text(str(tmp_path / "metrics.json")).first()[0])
+    means = metrics["mean_accuracies"]
+    assert set(means) == set(models.MODEL_ORDER) and means[metrics["model"]] == max(means.values())
+    assert [r["model"] for r in found.select("model").distinct().collect()] == [metrics["model"]]
+    assert {r["first_reason"] for r in spark.read.parquet(str(tmp_path / "file_status")).collect()} == {None, "blank"}
