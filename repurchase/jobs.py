@@ -1,7 +1,9 @@
 """Every job by name, as a function of ``(spark, data_dir)``.
 
 Used by the command line (``python -m repurchase``); each function reads the
-tables it needs from ``data_dir`` and returns its result as a DataFrame.
+tables it needs from ``data_dir`` and returns its result as a DataFrame. Only
+``import_log`` reads ``;``-separated files there. Jobs about one week also take
+its ``cutoff`` or ``scoring_date``.
 """
 
 from __future__ import annotations
@@ -12,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repurchase.operators import backtest, features, gap_series, ordering, profiles, quality, weekly
 from repurchase.plans import incremental, models, predict, retrain
-from repurchase.sources import csv_exports, transactions
+from repurchase.sources import csv_exports, csv_files, transactions
 
-Job = Callable[[SparkSession, str], DataFrame]
+Job = Callable[..., DataFrame]
 
 JOBS: dict[str, Job] = {
+    "import_log": csv_files.run_import_log,
     "load_transactions": transactions.run_load_transactions,
     "load_csv_exports": csv_exports.run_load_csv_exports,
     "csv_export_rejects": csv_exports.run_csv_export_rejects,

@@ -262,29 +262,33 @@ def documented_tables_from_summary(
     return training, scoring
 
 
-def run_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_table(read_log(spark, data_dir))
+def run_training_table(spark: SparkSession, data_dir: str, cutoff: dt.date = config.CUTOFF) -> DataFrame:
+    return training_table(read_log(spark, data_dir), cutoff)
 
 
-def run_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring_features(read_log(spark, data_dir))
+def run_scoring_features(spark: SparkSession, data_dir: str, scoring_date: dt.date = config.SCORING_DATE) -> DataFrame:
+    return scoring_features(read_log(spark, data_dir), scoring_date)
 
 
-def run_documented_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return documented_training_table(read_log(spark, data_dir))
+def run_documented_training_table(spark: SparkSession, data_dir: str, cutoff: dt.date = config.CUTOFF) -> DataFrame:
+    return documented_training_table(read_log(spark, data_dir), cutoff)
 
 
-def run_documented_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return documented_scoring_features(read_log(spark, data_dir))
+def run_documented_scoring_features(
+    spark: SparkSession, data_dir: str, scoring_date: dt.date = config.SCORING_DATE
+) -> DataFrame:
+    return documented_scoring_features(read_log(spark, data_dir), scoring_date)
 
 
-def run_next_purchase_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return next_purchase_days(read_log(spark, data_dir))
+def run_next_purchase_days(spark: SparkSession, data_dir: str, cutoff: dt.date = config.CUTOFF) -> DataFrame:
+    return next_purchase_days(read_log(spark, data_dir), cutoff)
 
 
-def run_label_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    return label_comparison(read_log(spark, data_dir))
+def run_label_comparison(spark: SparkSession, data_dir: str, cutoff: dt.date = config.CUTOFF) -> DataFrame:
+    return label_comparison(read_log(spark, data_dir), cutoff)
 
 
-def run_scored_not_trained(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scored_not_trained(read_log(spark, data_dir))
+def run_scored_not_trained(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = config.CUTOFF, scoring_date: dt.date = config.SCORING_DATE
+) -> DataFrame:
+    return scored_not_trained(read_log(spark, data_dir), cutoff, scoring_date)

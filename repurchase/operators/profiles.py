@@ -198,8 +198,8 @@ def run_latest_transaction_per_customer(spark: SparkSession, data_dir: str) -> D
     return latest_transaction_per_customer(read_log(spark, data_dir))
 
 
-def run_rfm_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm_table(read_log(spark, data_dir))
+def run_rfm_table(spark: SparkSession, data_dir: str, scoring_date: dt.date = config.SCORING_DATE) -> DataFrame:
+    return rfm_table(read_log(spark, data_dir), scoring_date)
 
 
 def run_top_customers_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

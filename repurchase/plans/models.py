@@ -18,6 +18,7 @@ Three models are compared, each with its standard textbook settings:
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections.abc import Sequence
 
@@ -286,37 +287,37 @@ def forest_summary(
     )
 
 
-def _table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_table(read_log(spark, data_dir))
+def _table(spark: SparkSession, data_dir: str, cutoff: dt.date) -> DataFrame:
+    return training_table(read_log(spark, data_dir), cutoff)
 
 
-def run_train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return train_validation_split(_table(spark, data_dir))
+def run_train_validation_split(spark: SparkSession, data_dir: str, cutoff: dt.date = config.CUTOFF) -> DataFrame:
+    return train_validation_split(_table(spark, data_dir, cutoff))
 
 
-def run_kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kfold_assign(_table(spark, data_dir))
+def run_kfold_assign(spark: SparkSession, data_dir: str, cutoff: dt.date = config.CUTOFF) -> DataFrame:
+    return kfold_assign(_table(spark, data_dir, cutoff))
 
 
-def run_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return holdout_accuracy(_table(spark, data_dir))
+def run_holdout_accuracy(spark: SparkSession, data_dir: str, cutoff: dt.date = config.CUTOFF) -> DataFrame:
+    return holdout_accuracy(_table(spark, data_dir, cutoff))
 
 
-def run_holdout_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return holdout_confusion(_table(spark, data_dir))
+def run_holdout_confusion(spark: SparkSession, data_dir: str, cutoff: dt.date = config.CUTOFF) -> DataFrame:
+    return holdout_confusion(_table(spark, data_dir, cutoff))
 
 
-def run_targeting_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    return targeting_lift(documented_training_table(read_log(spark, data_dir)))
+def run_targeting_lift(spark: SparkSession, data_dir: str, cutoff: dt.date = config.CUTOFF) -> DataFrame:
+    return targeting_lift(documented_training_table(read_log(spark, data_dir), cutoff))
 
 
-def run_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cross_validate(_table(spark, data_dir))
+def run_model_selection(spark: SparkSession, data_dir: str, cutoff: dt.date = config.CUTOFF) -> DataFrame:
+    return cross_validate(_table(spark, data_dir, cutoff))
 
 
-def run_train_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return naive_bayes_parameters(_table(spark, data_dir))
+def run_train_naive_bayes(spark: SparkSession, data_dir: str, cutoff: dt.date = config.CUTOFF) -> DataFrame:
+    return naive_bayes_parameters(_table(spark, data_dir, cutoff))
 
 
-def run_train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logistic_coefficients(_table(spark, data_dir))
+def run_train_logistic_regression(spark: SparkSession, data_dir: str, cutoff: dt.date = config.CUTOFF) -> DataFrame:
+    return logistic_coefficients(_table(spark, data_dir, cutoff))

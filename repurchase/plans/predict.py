@@ -157,15 +157,19 @@ def run_score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_with_saved_model(tx, f"{out}/model", f"{out}/predictions", config.SCORING_DATE + dt.timedelta(days=7))
 
 
-def run_predict_next_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_predict_next_week(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = config.CUTOFF, scoring_date: dt.date = config.SCORING_DATE
+) -> DataFrame:
     out = run_dir(spark, "predict_next_week")
-    run = predict_next_week(read_log(spark, data_dir), out, "compat")
+    run = predict_next_week(read_log(spark, data_dir), out, "compat", cutoff=cutoff, scoring_date=scoring_date)
     return read_predictions(spark, run.predictions_path)
 
 
-def run_predict_next_week_documented(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_predict_next_week_documented(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = config.CUTOFF, scoring_date: dt.date = config.SCORING_DATE
+) -> DataFrame:
     out = run_dir(spark, "predict_next_week_documented")
-    run = predict_next_week(read_log(spark, data_dir), out, "documented")
+    run = predict_next_week(read_log(spark, data_dir), out, "documented", cutoff=cutoff, scoring_date=scoring_date)
     return read_predictions(spark, run.predictions_path)
 
 
@@ -176,7 +180,8 @@ def run_weekly_production_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_production_run(log_so_far, lines, out, config.CUTOFF + week, config.SCORING_DATE + week)
 
 
-def run_train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_train_random_forest(spark: SparkSession, data_dir: str, cutoff: dt.date = config.CUTOFF) -> DataFrame:
     out = run_dir(spark, "train_random_forest")
-    _, summary = train_forest(training_table(read_log(spark, data_dir)), config.COMPAT_FEATURES, f"{out}/model")
+    table = training_table(read_log(spark, data_dir), cutoff)
+    _, summary = train_forest(table, config.COMPAT_FEATURES, f"{out}/model")
     return summary

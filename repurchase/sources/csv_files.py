@@ -15,20 +15,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repurchase.session import materialized
 from repurchase.sources.csv_exports import clean_line, parse_date_text
-from repurchase.sources.transactions import type_log
-
-_COLUMNS = (
-    "contact_key",
-    "transaction",
-    "date_key",
-    "is_online",
-    "core_quantity",
-    "other_quantity",
-    "core_revenue",
-    "other_revenue",
-    "received_at",
-)
+from repurchase.sources.transactions import assert_valid_keys, type_log
 
 
 def _checked_date(text):
@@ -38,7 +27,12 @@ def _checked_date(text):
 
 
 def read_transaction_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The typed log from ``;``-separated files with a header row at ``path``.
+    """The typed log from ``;``-separated files with a header row at ``path``."""
+    return type_log(read_raw_csv(spark, path), validate_keys=True)
+
+
+def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The columns of the ``purchase_log`` table from ``;``-separated files with a header row at ``path``.
 
     Files are read in groups of one header, as Spark binds all files of a read to the first one's.
     """
@@ -58,7 +52,7 @@ def _read_group(spark: SparkSession, files: list[str]) -> DataFrame:
         col = F.col(f"`{name}`") if name in present else F.lit(None).cast("string")
         return F.when(col == "", F.lit(None).cast("string")).otherwise(col)
 
-    named = raw.select(
+    return raw.select(
         text("contact_key").alias("contact_key"),
         text("transaction").alias("transaction"),
         _checked_date(text("date_key")).alias("date_key"),
@@ -69,4 +63,14 @@ def _read_group(spark: SparkSession, files: list[str]) -> DataFrame:
         text("other_revenue").cast("decimal(18,2)").alias("other_revenue"),
         _checked_date(text("received_at")).alias("received_at"),
     )
-    return type_log(named.select(*_COLUMNS), validate_keys=True)
+
+
+def run_import_log(spark: SparkSession, files_dir: str) -> DataFrame:
+    """The ``purchase_log`` table from the ``;``-separated files in ``files_dir``.
+
+    All values and keys are checked before the table is returned, so that bad files
+    never replace an earlier table.
+    """
+    raw = materialized(read_raw_csv(spark, files_dir))
+    assert_valid_keys(raw)
+    return raw
