@@ -32,6 +32,7 @@ from repurchase.sources.transactions import read_log
 STATE_DAYS = 4
 STATE_COLUMNS = ("contact_key", "last_days", "n_days")
 STATE_SCHEMA = "contact_key string, last_days array<date>, n_days int"
+STATE_LOG = ["contact_key"], ["last_days", "n_days"], STATE_SCHEMA  # keys, values and types of its change log
 
 
 def _as_state(days: DataFrame) -> DataFrame:
@@ -88,10 +89,7 @@ def documented_features_from_state(state: DataFrame, gap_fill: int = config.GAP_
 
 def stored_state(spark: SparkSession, state_path: str, before_batch: int | None = None) -> DataFrame:
     """The stored state, as it was before ``before_batch`` when given."""
-    state = current_rows(
-        spark, state_path, ["contact_key"], ["last_days", "n_days"], STATE_SCHEMA, before_batch
-    )
-    return state if state is not None else spark.createDataFrame([], STATE_SCHEMA)
+    return current_rows(spark, state_path, *STATE_LOG, before_batch)
 
 
 def upsert_state(
@@ -136,7 +134,7 @@ def state_from_deliveries(
             delivery = delivery.where(F.col("received_at") < midnight(end))
         upsert_state(spark, state_path, batch, delivery)
         if batch in compact_after:
-            compact(spark, state_path, ["contact_key"], ["last_days", "n_days"], STATE_SCHEMA)
+            compact(spark, state_path, *STATE_LOG)
     return stored_state(spark, state_path).select(*STATE_COLUMNS)
 
 
