@@ -3,7 +3,8 @@
 A text is brought to one form (lower case, one spelling of words that licenses spell in
 several ways, no copyright lines, no punctuation) and its digest is looked up among those
 of known licenses. The whole text is looked up, and each of its lines for the one-line
-notices that documents carry.
+notices that documents carry. "All rights reserved" often stands between a license's title
+and its terms, so the whole text is compared without it; as a line it is a notice.
 """
 
 from __future__ import annotations
@@ -30,22 +31,30 @@ SPELLINGS = {
     "http://": "https://",
 }
 
+RESERVED = "all rights reserved"
+
 
 def canonical_lines(text: Column) -> Column:
-    """The text's lines in canonical form, without copyright lines and empty ones."""
+    """The text's lines in canonical form, without copyright lines and empty ones.
+
+    A line that reserves all rights, alone or after a copyright, is kept as ``RESERVED``.
+    """
     text = F.lower(text)
     for spelling, kept in SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(kept))
-    lines = F.filter(F.split(text, "[\r\n]+"), lambda line: ~line.rlike(r"^\W*(?:copyright\b|©|\(c\)|all rights reserved)"))
+    reserved = rf"^\W*(?:(?:copyright\b|©|\(c\)).*)?{RESERVED}\b.*"
+    lines = F.transform(F.split(text, "[\r\n]+"), lambda line: F.regexp_replace(line, reserved, RESERVED))
+    lines = F.filter(lines, lambda line: ~line.rlike(r"^\W*(?:copyright\b|©|\(c\))"))
     lines = F.transform(lines, lambda line: F.trim(F.regexp_replace(line, r"[^\p{L}\p{N}]+", " ")))
     return F.filter(lines, lambda line: line != "")
 
 
 def _digests(rows: DataFrame, *kept: str) -> DataFrame:
-    """``kept``, the ``digest`` of the whole canonical text (null if nothing is left) and those of its lines."""
+    """``kept``, the ``digest`` of the whole canonical text without ``RESERVED`` (null if nothing is left) and those of its lines."""
+    terms = F.array_remove("lines", RESERVED)
     return rows.select(*kept, canonical_lines(F.col("text")).alias("lines")).select(
         *kept,
-        F.when(F.size("lines") > 0, F.xxhash64(F.array_join("lines", " "))).alias("digest"),
+        F.when(F.size(terms) > 0, F.xxhash64(F.array_join(terms, " "))).alias("digest"),
         F.transform("lines", lambda line: F.xxhash64(line)).alias("line_digests"),
     )
 
@@ -63,16 +72,17 @@ def license_scan(docs: DataFrame, known: DataFrame) -> DataFrame:
 
     ``license`` is null unless the whole text is a license in ``known`` (``license``, ``text``);
     ``notices`` lists the licenses whose whole text is one of its lines, sorted, each once. Null and
-    empty texts, and those of copyright lines alone, have a null digest and no notices. Repeated
-    rows each get a row. Two licenses of one digest count as the first by name.
+    empty texts, and those of copyright lines alone, have a null digest and no notices; where all
+    rights are reserved and nothing else stands, the digest is null too. Repeated rows each get a
+    row. Two licenses of one digest count as the first by name.
     """
-    known = _digests(known, "license").where("digest is not null").groupBy("digest").agg(F.min("license").alias("license"))
+    known = _digests(known, "license").withColumn("digest", F.coalesce("digest", F.get("line_digests", F.lit(0))))
+    known = known.where("digest is not null").groupBy("digest").agg(F.min("license").alias("license"))
     known = broadcast_if_small(checkpointed(known))
-    scanned = checkpointed(_digests(id_and_text(docs), "doc_id"))
-    lines = scanned.select(F.col("digest").alias("whole"), F.explode("line_digests").alias("digest")).join(known, "digest")
-    notices = checkpointed(lines.groupBy("whole").agg(F.array_sort(F.collect_set("license")).alias("notices")))
-    notices = broadcast_if_small(notices.withColumnRenamed("whole", "digest"))
-    return scanned.join(known, "digest", "left").join(notices, "digest", "left").select(
+    scanned = checkpointed(_digests(id_and_text(docs), "doc_id").withColumn("all_lines", F.xxhash64("line_digests")))
+    lines = scanned.select("all_lines", F.explode("line_digests").alias("digest")).join(known, "digest")
+    notices = checkpointed(lines.groupBy("all_lines").agg(F.array_sort(F.collect_set("license")).alias("notices")))
+    return scanned.join(known, "digest", "left").join(broadcast_if_small(notices), "all_lines", "left").select(
         "doc_id", "digest", "license", F.coalesce("notices", F.array().cast("array<string>")).alias("notices")
     )
 

@@ -86,6 +86,13 @@ def test_licenses_are_found_in_any_spelling(spark):
     assert got[1]["notices"] == ["MIT"] and not got[3]["notices"]
 
 
+def test_reserved_rights_are_a_notice(spark):
+    texts = ["some text\nAll rights reserved.\nmore", "some text\nmore", "All Rights Reserved", "© 2020 Jo. All rights reserved.\nsome text", "Copyright 2020 Jo"]
+    got = license_scan.license_scan(frame(spark, [(i, t, None) for i, t in enumerate(texts)]), license_scan.known_licenses(spark)).orderBy("doc_id").collect()
+    assert [r["notices"] for r in got] == [["All-Rights-Reserved"], [], ["All-Rights-Reserved"], ["All-Rights-Reserved"], []]
+    assert got[0]["digest"] == got[1]["digest"] and got[2]["digest"] is None
+
+
 def test_quality_scores_tell_held_out_junk(spark):
     draw = random.Random(2)
     good = lambda: " ".join("".join(draw.choices(["ta", "ri", "so", "len"], k=3)) for _ in range(150)).capitalize() + "."
