@@ -33,6 +33,16 @@ SPELLINGS = {
 
 RESERVED = "all rights reserved"
 
+#: Starts a copyright line; in the terms of a license other words follow, wherever its lines break.
+_COPYRIGHT = (
+    r"(?:copyright\b(?!\W+(?:also|and|are|disclaimers?|doctrines|holders?|if|interests?|laws?|licenses?|like|line|notices?|of|on|or"
+    r"|owners?|ownership|patent|permission|resulting|statements?|the (?:library|software)|those|treaty)\b)"
+    r"|©|\(c\)(?!\W+(?:representations|under|you)\b))"
+)
+#: Where the Free Software Foundation was when a copy was made.
+_ADDRESS = r" (?:675 mass ave|59 temple place|51 franklin st(?:reet)?)\b.{0,50}? usa\b"
+_END = "END OF TERMS AND CONDITIONS"
+
 
 def canonical_lines(text: Column) -> Column:
     """The text's lines in canonical form, without copyright lines and empty ones.
@@ -42,9 +52,9 @@ def canonical_lines(text: Column) -> Column:
     text = F.lower(text)
     for spelling, kept in SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(kept))
-    reserved = rf"^\W*(?:(?:copyright\b|©|\(c\)).*)?{RESERVED}\b.*"
+    reserved = rf"^\W*(?:{_COPYRIGHT}.*)?{RESERVED}\b.*"
     lines = F.transform(F.split(text, "[\r\n]+"), lambda line: F.regexp_replace(line, reserved, RESERVED))
-    lines = F.filter(lines, lambda line: ~line.rlike(r"^\W*(?:copyright\b|©|\(c\))"))
+    lines = F.filter(lines, lambda line: ~line.rlike(rf"^\W*{_COPYRIGHT}"))
     lines = F.transform(lines, lambda line: F.trim(F.regexp_replace(line, r"[^\p{L}\p{N}]+", " ")))
     return F.filter(lines, lambda line: line != "")
 
@@ -52,17 +62,22 @@ def canonical_lines(text: Column) -> Column:
 def _digests(rows: DataFrame, *kept: str) -> DataFrame:
     """``kept``, the ``digest`` of the whole canonical text without ``RESERVED`` (null if nothing is left) and those of its lines."""
     terms = F.array_remove("lines", RESERVED)
+    whole = F.regexp_replace(F.concat(F.lit(" "), F.array_join(terms, " ")), _ADDRESS, "")
     return rows.select(*kept, canonical_lines(F.col("text")).alias("lines")).select(
         *kept,
-        F.when(F.size(terms) > 0, F.xxhash64(F.array_join(terms, " "))).alias("digest"),
+        F.when(F.size(terms) > 0, F.xxhash64(F.substr(whole, F.lit(2)))).alias("digest"),
         F.transform("lines", lambda line: F.xxhash64(line)).alias("line_digests"),
     )
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """``license`` and ``text`` of the licenses and notices that come with the library."""
+    """``license`` and ``text`` of the licenses and notices that come with the library.
+
+    Texts with advice on their use after the terms are also known without it.
+    """
     folder = Path(__file__).parent / "licenses"
     rows = [(file.stem, file.read_text()) for file in sorted(folder.glob("*.txt")) if file.stem != "notices"]
+    rows += [(name, text[:end]) for name, text in rows for end in (text.find(_END), text.find(_END) + len(_END)) if _END in text]
     rows += [tuple(line.split(": ", 1)) for line in (folder / "notices.txt").read_text().splitlines()]
     return spark.createDataFrame(rows, "license string, text string")
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 from hashlib import sha256
 
 import numpy as np
@@ -93,6 +94,23 @@ def test_reserved_rights_are_a_notice(spark):
     assert got[0]["digest"] == got[1]["digest"] and got[2]["digest"] is None
 
 
+def test_long_licenses_are_found_however_their_lines_break(spark):
+    known = license_scan.known_licenses(spark)
+    longest = {}
+    for r in known.collect():
+        longest[r["license"]] = max(longest.get(r["license"], ""), r["text"], key=len)
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"]
+    texts = [(name, longest[name]) for name in names]
+    for width in (50, 66, 100, 10_000):
+        wrapped = lambda part: part if re.search("(?im)^\\W*copyright (\\(c|\\[)", part) else textwrap.fill(part, width, break_on_hyphens=False, break_long_words=False)
+        texts += [(name, "\n\n".join(map(wrapped, longest[name].split("\n\n")))) for name in names]
+    texts += [("GPL-2.0", re.sub("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "59 Temple Place, Suite 330, Boston, MA  02111-1307", longest["GPL-2.0"]))]
+    texts += [(name, longest[name].split("END OF TERMS")[0]) for name in ("Apache-2.0", "GPL-3.0")]
+    texts += [(None, longest["GPL-3.0"] + "\nand more")]
+    got = license_scan.license_scan(frame(spark, [(i, t, None) for i, (_, t) in enumerate(texts)]), known).orderBy("doc_id").collect()
+    assert [r["license"] for r in got] == [name for name, _ in texts]
+
+
 def test_quality_scores_tell_held_out_junk(spark):
     draw = random.Random(2)
     good = lambda: " ".join("".join(draw.choices(["ta", "ri", "so", "len"], k=3)) for _ in range(150)).capitalize() + "."
