@@ -3,8 +3,8 @@
 A sample of the vectors is halved again and again into groups of equal size, whose means are
 the centroids. Every vector is filed in the list of its nearest centroid and, if it lies near
 a boundary, in those of the next ones. A query reads only the lists whose centroids aren't
-much further than the nearest. Centroids are found by walking a graph that links each with
-its neighbours; it is as small as the sample and held in memory by each task.
+much further than the nearest. Each vector is compared with all centroids, a few thousand at
+most, which every task holds in memory.
 
 Lists are cut into parts of bounded size, and so are the queries of a list. Equal vectors are
 searched once, and only the few with the smallest ids can be found, so groups of copies are
@@ -14,7 +14,6 @@ no burden. Similarities are computed anew from the vectors themselves.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -36,15 +35,14 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class CentroidGraph:
-    """Unit centroids and, for each, the numbers of those nearest to it."""
+class Centroids:
+    """Unit vectors in the middle of the posting lists."""
 
-    centroids: np.ndarray
-    links: np.ndarray
+    vectors: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, size: int, degree: int = 24) -> CentroidGraph:
-        """Halve ``sample`` until groups have at most ``size`` vectors, and link their means."""
+    def fit(cls, sample: np.ndarray, size: int) -> Centroids:
+        """Halve ``sample`` until groups have at most ``size`` vectors, and take their means."""
         draw, groups, done = np.random.default_rng(0), [sample], []
         while groups:
             group = groups.pop()
@@ -60,42 +58,23 @@ class CentroidGraph:
             order = np.argsort(group @ (ends[0] - ends[1]), kind="stable")
             groups += [group[order[: len(group) // 2]], group[order[len(group) // 2 :]]]
         centroids = np.array(done)
-        centroids = _unit(np.where(np.linalg.norm(centroids, axis=1, keepdims=True) > 0, centroids, 1.0))
-        near = np.argsort(-(centroids @ centroids.T), axis=1, kind="stable")[:, 1 : degree + 1]
-        far = draw.integers(0, len(centroids), (len(centroids), 4))  # a few long links keep the graph connected
-        return cls(centroids, np.concatenate([near, far], axis=1))
-
-    @cached_property
-    def _entries(self) -> np.ndarray:
-        return np.unique(np.linspace(0, len(self.centroids) - 1, 64).astype(int))
-
-    def nearest(self, vectors: np.ndarray, width: int = 48) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers and distances of up to ``width`` near centroids, nearest first.
-
-        All vectors walk the graph at once: each round looks at the links of their eight best
-        centroids, until no round finds a nearer one.
-        """
-        width = min(width, len(self.centroids))
-        found = np.broadcast_to(self._entries, (len(vectors), len(self._entries)))
-        best = None
-        while True:
-            found = np.sort(found, axis=1)
-            near = np.einsum("nkd,nd->nk", self.centroids[found], vectors)
-            near[:, 1:][found[:, 1:] == found[:, :-1]] = -np.inf
-            order = np.argsort(-near, axis=1, kind="stable")[:, :width]
-            now, near = np.take_along_axis(found, order, 1), np.take_along_axis(near, order, 1)
-            if best is not None and np.array_equal(now, best):
-                return now, np.sqrt(np.maximum(0, 2 - 2 * near))
-            best = now
-            found = np.concatenate([now, self.links[now[:, :8]].reshape(len(now), -1)], axis=1)
+        return cls(_unit(np.where(np.linalg.norm(centroids, axis=1, keepdims=True) > 0, centroids, 1.0)))
+
+    def nearest(self, vectors: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and distances of the ``most`` nearest centroids, or all if there are fewer, nearest first."""
+        near = vectors @ self.vectors.T
+        most = min(most, near.shape[1])
+        found = np.sort(np.argpartition(-near, most - 1, axis=1)[:, :most], axis=1)
+        order = np.argsort(-np.take_along_axis(near, found, 1), axis=1, kind="stable")
+        found = np.take_along_axis(found, order, 1)
+        return found, np.sqrt(np.maximum(0, 2 - 2 * np.take_along_axis(near, found, 1)))
 
     def lists(self, vectors: np.ndarray, ratio: float, most: int) -> list[list[int]]:
         """For each unit vector the lists within ``ratio`` times the distance to the nearest, ``most`` at most."""
         found = []
         for start in range(0, len(vectors), 512):
-            numbers, distances = self.nearest(vectors[start : start + 512], max(most, 16))
-            chosen = np.isfinite(distances) & (distances <= ratio * distances[:, :1] + 1e-12)
-            chosen[:, most:] = False
+            numbers, distances = self.nearest(vectors[start : start + 512], most)
+            chosen = distances <= ratio * distances[:, :1] + 1e-12
             found += [row[keep].tolist() for row, keep in zip(numbers, chosen)]
         return found
 
@@ -106,19 +85,19 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def fit_centroids(vectors: DataFrame, max_sample: int = 20_000, per_list: int = 500, max_lists: int = 4096) -> CentroidGraph:
+def fit_centroids(vectors: DataFrame, max_sample: int = 20_000, per_list: int = 500, max_lists: int = 4096) -> Centroids:
     """Centroids of lists with about ``per_list`` vectors, from at most ``max_sample`` of them, chosen by a hash."""
     total = vectors.count()
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max_sample).select("embedding").toArrow()["embedding"]
     lists = min(max_lists, -(-total // per_list))
-    return CentroidGraph.fit(_unit(_matrix(sample)), max(1, len(sample) // lists))
+    return Centroids.fit(_unit(_matrix(sample)), max(1, len(sample) // lists))
 
 
-def _filed(vectors: DataFrame, graph: CentroidGraph, ratio: float, most: int) -> DataFrame:
+def _filed(vectors: DataFrame, centroids: Centroids, ratio: float, most: int) -> DataFrame:
     """``vec_id``, ``embedding`` and ``list``: a row for each list that a vector belongs to."""
 
     def file(batch: pa.RecordBatch) -> dict:
-        lists = graph.lists(_unit(_matrix(batch["embedding"])), ratio, most) if batch.num_rows else []
+        lists = centroids.lists(_unit(_matrix(batch["embedding"])), ratio, most) if batch.num_rows else []
         return {"vec_id": batch["vec_id"], "embedding": batch["embedding"], "lists": lists}
 
     filed = map_batches(vectors, file, "vec_id long, embedding array<double>, lists array<int>")
@@ -145,14 +124,14 @@ def _search(k: int):
     return search
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, ratio: float = 1.2, replicas: int = 8, probes: int = 64, graph: CentroidGraph | None = None) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, ratio: float = 1.2, replicas: int = 8, probes: int | None = None, centroids: Centroids | None = None) -> DataFrame:
     """The ``k`` nearest of ``vectors`` by cosine for each of ``queries``, both with ``vec_id`` and ``embedding``.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller ``vec_id``. A vector
     isn't its own neighbour: rows with the query's id are left out. Rows without an id and vectors that
     are null, zero or hold null or infinite components take no part. All vectors must have one length.
     Repeated rows count once. ``ratio`` and ``replicas`` say in how many lists vectors near a boundary are
-    filed, ``probes`` how many lists a query reads at most.
+    filed, ``probes`` how many lists a query reads at most: if not given, 64 or a 32nd of all, whichever is more.
     """
     def prepared(rows: DataFrame) -> DataFrame:
         rows = rows.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
@@ -164,10 +143,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, ratio
     empty = asked.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score")).limit(0)
     if points.isEmpty() or asked.isEmpty():
         return empty
-    graph = graph or fit_centroids(points)
+    centroids = centroids or fit_centroids(points)
+    probes = probes or max(64, len(centroids.vectors) // 32)
     distinct = asked.groupBy("embedding").agg(F.min("vec_id").alias("query"))
-    filed = checkpointed(_filed(points, graph, ratio, replicas))
-    reading = checkpointed(_filed(distinct.select(F.col("query").alias("vec_id"), "embedding"), graph, 2.0, probes))
+    filed = checkpointed(_filed(points, centroids, ratio, replicas))
+    reading = checkpointed(_filed(distinct.select(F.col("query").alias("vec_id"), "embedding"), centroids, 2.0, probes))
 
     parts = lambda rows, name: rows.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("int").alias(name))
     sizes = F.broadcast(parts(filed, "point_parts").join(parts(reading, "query_parts"), "list"))  # a row for each list

@@ -6,6 +6,7 @@ import textwrap
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from repurchase.llm import license_scan, mixing, neighbours, personal_data, quality, simhash, term_fingerprints
@@ -197,6 +198,19 @@ def test_neighbours_equal_brute_force(spark):
     assert neighbours.nearest_neighbours(table.limit(0), table).count() == 0
 
 
+def test_neighbours_are_found_among_thousands_of_lists(spark):
+    vectors = np.random.default_rng(5).normal(size=(20_000, 24))
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(20_000), "embedding": list(vectors)}))
+    centroids = neighbours.fit_centroids(table, per_list=5)
+    assert len(centroids.vectors) > 3000
+    got = neighbours.nearest_neighbours(table, table.where("vec_id % 100 = 0"), centroids=centroids).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit[::100] @ unit.T
+    near[np.arange(200), np.arange(0, 20_000, 100)] = -2
+    wanted = {(100 * i, j) for i, row in enumerate(near) for j in np.argsort(-row)[:5].tolist()}
+    assert len(wanted & {(r["query_id"], r["vec_id"]) for r in got}) >= 0.9 * len(wanted)
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     assert mixing.mix_table(none).count() == 0 and mixing.mixed(none).count() == 0
