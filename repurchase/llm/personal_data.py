@@ -31,11 +31,25 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_ANY = re.compile(r"[0-9@]|[(\[](?:at|AT)[)\]]|[Pp]ass|PASS|[Ss]ecret|[Tt]oken")
+_CREDENTIAL = (
+    r"(?:(?:api|access|private|secret|auth|session)[ _-]?key|passw(?:or)?ds?|passphrase|passcode"
+    r"|(?<!com)(?<!by)(?<!tres)(?<!sur)(?<!over)(?<!under)pass|pwd|secret|token|credentials?)[\"']?"
+)
+_ASSIGN = r"(?: is)?[ \t]{0,8}(?:=>|[:=])[ \t]{0,8}"
+_ANY = re.compile(r"[0-9@]|[(\[](?:at|AT)[)\]]")
+_STEMS = ("pass", "pwd", "secret", "token", "key", "credential")  # one is in each credential word
+_ASSIGNED = re.compile(rf"{_CREDENTIAL}{_ASSIGN}[\"']?\Z", re.I)
+_NAMED = re.compile(rf"{_CREDENTIAL}(?:{_ASSIGN}| is | )[\"']?\Z", re.I)
+
+#: What follows a credential word, of any length and characters: a quoted text or all up to a space.
+_VALUE = re.compile(
+    rf"(?i:{_CREDENTIAL}(?:{_ASSIGN}| is (?!{_CREDENTIAL})| (?!{_CREDENTIAL})))"
+    r"(?:\"([^\"\n]+)\"|'([^'\n]+)'|[\"']?(\S*[^\s.,;)\]}\"']))"
+)
 
 GENERATORS = {
     "number": re.compile(r"(?<![\w.+-])\(?[0-9][0-9 ().-]{5,30}[0-9](?![\w-])"),
-    "secret": re.compile(r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]{0,60}[0-9])[A-Za-z0-9_/+-]{12,128}(?![A-Za-z0-9_/+-])"),
+    "secret": re.compile(r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{12,}+"),
     "address": re.compile(r"(?<![\w.])[\w.+-]{1,64} ?[(\[](?:at|AT)[)\]] ?[\w-]{1,64}(?: ?[(\[](?:dot|DOT)[)\]] ?[\w-]{1,64}|\.[\w-]{1,64})+"),
 }
 _PRIVATE = re.compile(r"call|phone|tel|mobile|cell|fax|reach|contact|mail|ssn|social|passport|account|iban|pass|pwd|secret|token|key|credential|login", re.I)
@@ -83,9 +97,17 @@ def base_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
+def _may_name_credential(text: str) -> bool:
+    text = text.lower()
+    return any(stem in text for stem in _STEMS)
+
+
 def candidates(text: str) -> list[Span]:
-    """All spans that the generators propose."""
-    return [Span(m.start(), KINDS.index(kind), m.end()) for kind, pattern in GENERATORS.items() for m in pattern.finditer(text)]
+    """All spans that the generators propose, each once."""
+    found = {Span(m.start(), KINDS.index(kind), m.end()) for kind, pattern in GENERATORS.items() for m in pattern.finditer(text)}
+    if _may_name_credential(text):
+        found |= {Span(m.start(m.lastindex), KINDS.index("secret"), m.end(m.lastindex)) for m in _VALUE.finditer(text)}
+    return sorted(found)
 
 
 def features(text: str, span: Span) -> list[float]:
@@ -102,18 +124,22 @@ def features(text: str, span: Span) -> list[float]:
         own.count(" "), own.count("."), own.count("-"), own[0] == "(",
         bool(_PRIVATE.search(before)), bool(_PUBLIC.search(before)),
         before[-1:] in "=:", before[-1:] in "\"'`/#", after[:1] in "\"'`/%", bool(_PRIVATE.search(own)),
+        bool(_NAMED.search(before)), bool(_ASSIGNED.search(before)), sum(not c.isalnum() for c in own) / len(own),
     ]
 
 
 #: Shapes of made-up examples: 0 is a digit, x a hexadecimal digit, A a capital, a a letter, W a word.
 PRIVATE_SHAPES = {
     "number": ("call 000-000-0000", "phone (000) 000-0000", "W (000) 000-0000", "W 000-000-0000 W", "ssn 000-00-0000", "W 000-00-0000 W", "tel 00000 000000", "mobile 0000 000 000", "fax: 000.000.0000"),
-    "secret": ("password=xxxxxxxxxxxxxxxxxx", "W AAAA0AAA00AAA0AA0A0A W", "token: xxxxxxxxxxxxxxxxxxxxxxxx", "secret=aaAa0a0AaAa00aAa", "W AAAA0AA00AA0AA0AAA00 W", "api_key=aaaa0000aaaa00aa", "pwd: xxxxxxxxxxxxxx"),
+    "secret": ("password=xxxxxxxxxxxxxxxxxx", "W AAAA0AAA00AAA0AA0A0A W", "token: xxxxxxxxxxxxxxxxxxxxxxxx", "secret=aaAa0a0AaAa00aAa", "W AAAA0AA00AA0AA0AAA00 W", "api_key=aaaa0000aaaa00aa", "pwd: xxxxxxxxxxxxxx",
+               "password=W0", "W password: W W", "pwd=W", "PASSWORD = 'W W W'", 'W "password": "W-W!"', "password=00000", "secret: W!W#00", "W password is W00 W", "W password aaAa00! W",
+               "token=" + "aA0a" * 50, "W " + "A0aa0AaA" * 30 + " W", "W " + "0AaaAa0A" * 18 + " W", "W " + "aA0A0aaA" * 60 + " W", "access_key=AAAAAAAAAAAAAAAAAAAA", "passphrase: W-W-W-W"),
     "address": ("mail W.W (at) W.aaa", "W [at] W [dot] aaa", "W W(at)W.aa W", "contact W_00 [at] W.aaa"),
 }
 PUBLIC_SHAPES = {
     "number": ("W 0000-00-00 W", "W 0000-00-00 00", "isbn 000-0-00-000000-0", "W 0000-0000 W", "W 000 000 000 W", "W 00.000.000 W", "order 00000000", "W 00000000 W", "W 00.00.0000 W", "total 0 000 000", "W 0000000000000000 W", "page 0000 - 0000"),
-    "secret": ('W "xxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxx" W', "commit xxxxxxxxxxxxxxxxxxxx", "sha xxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxx", "W xxxxxxxx-xxxx-xxxx-xxxx-xxxxxxxxxxxx W", "file W_W_00000", "W W-W-0000 W", "W W/W/W000", "W 0000000000000000 W", "W WW00W W"),
+    "secret": ('W "xxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxx" W', "commit xxxxxxxxxxxxxxxxxxxx", "sha xxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxx", "W xxxxxxxx-xxxx-xxxx-xxxx-xxxxxxxxxxxx W", "file W_W_00000", "W W-W-0000 W", "W W/W/W000", "W 0000000000000000 W", "W WW00W W",
+               "W password W W", "W secret W W", "W token W, W", "W password is W W", "W pass 0 W", "W token 00 W", "W " + "W/" * 30 + "W000 W", "W " + "W_" * 40 + "00 W", "W " + "-" * 150 + "0 W"),
     "address": ("W W (at) W. W", "look (at) W.W"),
 }
 
@@ -134,7 +160,7 @@ class SpanModel(NamedTuple):
 
     def spans(self, text: str) -> list[Span]:
         """Base spans and the likeliest of the proposed ones that overlap no other."""
-        if not _ANY.search(text):
+        if not _ANY.search(text) and not _may_name_credential(text):
             return []
         found = base_spans(text)
         proposed = candidates(text)

@@ -158,6 +158,20 @@ def test_personal_data_is_redacted_and_plain_text_left(spark):
     assert spans["spans"].startswith("email:6:29,number:")
 
 
+def test_values_after_credential_words_are_redacted():
+    # Made-up credentials.
+    token = "".join(random.Random(6).choices("ABCDEFGHabcdefgh0123456789", k=300))
+    texts = {
+        "password=hunter2": "password=[SECRET]", "login with pwd: correcthorse today": "login with pwd: [SECRET] today",
+        '{"password": "blue-Door!"}': '{"password": "[SECRET]"}', "PASSWORD = 'open the gate'": "PASSWORD = '[SECRET]'",
+        f"session token={token}": "session token=[SECRET]", f"it was {token} then": "it was [SECRET] then",
+        "secret token:  blue-door": "secret token:  [SECRET]", 'password="hunter2': 'password="[SECRET]',
+        "the secret garden has a token gate": None, "your password is wrong again": None, "They pass the old mill": None, "compass: north": None,
+    }
+    model = personal_data.span_model()
+    assert {t: personal_data.redact(t, model.spans(t)) for t in texts} == {t: clean or t for t, clean in texts.items()}
+
+
 def test_fingerprints_compare_texts_with_their_edits(spark, rows):
     docs = frame(spark, rows)
     got = term_fingerprints.fingerprint_stability(docs, term_fingerprints.lexicon(docs)).where("doc_id is not null").collect()
