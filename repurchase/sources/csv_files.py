@@ -10,6 +10,7 @@ fails the job, as does an invalid customer key.
 
 from __future__ import annotations
 
+import csv
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,13 +36,18 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """The columns of the ``purchase_log`` table from ``;``-separated files with a header row at ``path``.
 
     Files are read in groups of one header, as Spark binds all files of a read to the first one's.
+    A file without a ``contact_key`` column fails the job; files without any text are passed over.
     """
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), clean_line(F.col("value")).alias("header"))
-    headers = lines.where(F.array_contains(F.split("header", ";"), "contact_key")).groupBy("header")
-    groups = [row["files"] for row in headers.agg(F.collect_set("file").alias("files")).collect()]
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"))
+    lines = lines.withColumn("row", F.monotonically_increasing_id()).where(F.trim(clean_line(F.col("value"))) != "")
+    first = lines.groupBy("file").agg(F.min_by(clean_line(F.col("value")), F.struct("block", "row")).alias("header"))
+    groups = first.groupBy("header").agg(F.sort_array(F.collect_set("file")).alias("files")).collect()
     if not groups:
         raise ValueError(f"no file with a contact_key column at {path}")
-    return reduce(DataFrame.unionByName, [_read_group(spark, files) for files in groups])
+    lacking = [file for row in groups if "contact_key" not in next(csv.reader([row["header"]], delimiter=";")) for file in row["files"]]
+    if lacking:
+        raise ValueError(f"no contact_key column in {', '.join(sorted(lacking))}")
+    return reduce(DataFrame.unionByName, [_read_group(spark, row["files"]) for row in groups])
 
 
 def _read_group(spark: SparkSession, files: list[str]) -> DataFrame:

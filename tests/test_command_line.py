@@ -7,6 +7,7 @@ import pytest
 
 from repurchase.__main__ import main
 from repurchase.jobs import JOBS
+from repurchase.sources.csv_files import read_raw_csv
 
 
 def test_lists_jobs(capsys):
@@ -50,3 +51,16 @@ def test_refuses_dates_that_a_job_does_not_take(tmp_path):
 
 def test_every_job_has_a_function():
     assert all(callable(f) for f in JOBS.values())
+
+
+def test_import_takes_quoted_headers_and_names_files_without_keys(spark, tmp_path):
+    # Purchases made up for this test.
+    key = "00000000-0000-4000-8000-000000000001"
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text(f"contact_key;date_key\n{key};2021-11-01\n")
+    (tmp_path / "in" / "b.csv").write_text(f'"date_key";"contact_key"\n"2021-11-09";"{key}"\n')
+    assert main(["import_log", f"{tmp_path}/in", f"{tmp_path}/log"]) == 0
+    assert {r["date_key"].day for r in spark.read.parquet(f"{tmp_path}/log").collect()} == {1, 9}
+    (tmp_path / "in" / "c.csv").write_text(f"customer;date_key\n{key};2021-11-10\n")
+    with pytest.raises(ValueError, match="c.csv"):
+        read_raw_csv(spark, f"{tmp_path}/in")
