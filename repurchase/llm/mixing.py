@@ -6,7 +6,8 @@ source that is through starts again, up to ``max_repeats`` times. The mix is the
 all documents by finish time, cut off where it reaches the size of the whole corpus.
 
 A place in the shuffled order is a hash of the document's id, so what the mix takes can be
-told from one threshold for each source and repeat: no text is shuffled.
+told from one threshold for each source and repeat. Texts are shuffled only to put the mix
+itself in order.
 """
 
 from __future__ import annotations
@@ -128,11 +129,14 @@ def mix_table(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats:
 
 
 def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = 3) -> DataFrame:
-    """The mix itself: rows of ``docs`` with all their columns, each as often as the mix takes it."""
-    _, sources = _thresholds(docs, weights, max_repeats)
-    rows = docs.select(F.struct("*").alias("row"), *_keyed(docs))
-    taken = rows.join(broadcast_if_small(sources.select("source_key", "last_places")), "source_key")
-    return taken.select("row", F.explode(F.array_repeat(F.lit(0), _repeats()))).select("row.*")
+    """The mix itself in order of finish times: rows of ``docs`` with all their columns, each as often as the mix takes it."""
+    sizes, sources = _thresholds(docs, weights, max_repeats)
+    times = _finish_times(sizes, sources).select("source_key", "place", "finish", "pass_time").dropDuplicates(["source_key", "place"])
+    times = checkpointed(times.join(broadcast_if_small(sources.select("source_key", "last_places")), "source_key").where(_repeats() > 0))
+    finishes = F.transform("last_places", lambda last, n: F.when(F.col("place") <= last, F.col("finish") + F.col("pass_time") * n))
+    taken = docs.select(F.struct("*").alias("row"), *_keyed(docs)).join(broadcast_if_small(times), ["source_key", "place"])
+    taken = taken.select("row", "source_key", "place", F.explode(F.array_compact(finishes)).alias("finish"))
+    return taken.orderBy("finish", "source_key", "place").select("row.*")
 
 
 def run_mix_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,6 +51,15 @@ def test_mix_takes_each_source_near_its_target(spark, rows):
     assert mixing.mixed(frame(spark, rows)).where("trim(text) rlike '[a-z]'").count() == taken
 
 
+def test_mix_interleaves_sources_by_weight(spark):
+    docs = frame(spark, [(i, "word", "a" if i < 300 else "b") for i in range(600)])
+    sent = {"a": 0, "b": 0}
+    for row in mixing.mixed(docs).collect():
+        sent[row["source"]] += 1
+        assert abs(sent["a"] / 5 - sent["b"] / 2) <= 1
+    assert sum(sent.values()) in (599, 600) and sent["a"] > 300
+
+
 def test_near_duplicate_groups_equal_brute_force(spark, rows):
     got = simhash.near_duplicate_groups(frame(spark, rows)).collect()
     values = {int(r["fingerprint"], 16) for r in got}
