@@ -26,7 +26,7 @@ from repurchase import config
 from repurchase.functions.dates import midnight, purchase_day
 from repurchase.functions.gaps import documented_gap_columns, latest_days
 from repurchase.session import run_dir
-from repurchase.sources.change_log import append_changes, compact, current_rows
+from repurchase.sources.change_log import append_changes, changes_of_batch, compact, current_rows
 from repurchase.sources.transactions import read_log
 
 STATE_DAYS = 4
@@ -101,9 +101,7 @@ def upsert_state(
     """
     changed = merged_customers(stored_state(spark, state_path, batch_id), delivery, as_of)
     append_changes(changed, batch_id, state_path)
-    # A delivery without dated rows writes no partition, so the batch is looked up in the whole log.
-    log = spark.read.schema(f"{STATE_SCHEMA}, batch_id bigint").parquet(state_path)
-    return log.where(F.col("batch_id") == batch_id).drop("batch_id")
+    return changes_of_batch(spark, state_path, batch_id, STATE_SCHEMA)
 
 
 def feature_state_upsert(

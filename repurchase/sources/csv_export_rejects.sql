@@ -37,7 +37,7 @@ checked AS (
               WHEN header IS NULL OR len(fields) <> len(header) THEN 'field_count'
               WHEN contact_key IS NULL OR canon IS NULL THEN 'bad_key'
               WHEN date_key IS NOT NULL AND NOT (regexp_full_match(date_key, '([0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?|[0-9]{8})') AND parsed IS NOT NULL) THEN 'bad_date'
-              WHEN (coalesce(NOT regexp_full_match(core_quantity, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'), false)) OR (coalesce(NOT regexp_full_match(other_quantity, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'), false)) OR (coalesce(NOT regexp_full_match(core_revenue, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'), false)) OR (coalesce(NOT regexp_full_match(other_revenue, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'), false)) THEN 'bad_number'
+              WHEN (coalesce(NOT regexp_full_match(core_quantity, '[+-]?([0-9]+([.]0*)?|[.]0+)'), false)) OR (coalesce(NOT regexp_full_match(other_quantity, '[+-]?([0-9]+([.]0*)?|[.]0+)'), false)) OR (coalesce(NOT regexp_full_match(core_revenue, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'), false)) OR (coalesce(NOT regexp_full_match(other_revenue, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'), false)) THEN 'bad_number'
          END AS reason
   FROM keyed
 )

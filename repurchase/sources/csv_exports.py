@@ -14,7 +14,7 @@ A data line is bad, for the first reason that applies, when it is
   ``YYYY-MM-DD HH:MM:SS``, ``YYYY-MM-DDTHH:MM:SS`` or ``YYYYMMDD`` (or not a
   real calendar date);
 * ``bad_number``: a non-empty measure that is not a decimal number, or too
-  large for its column.
+  large for its column, or a quantity that isn't whole (``2.0`` is, ``2.5`` not).
 
 The header row of each file is joined to its data lines on ``file_name``; a
 very large file is a skewed key that adaptive execution splits. Per-file
@@ -47,6 +47,7 @@ REASONS = ("blank", "field_count", "bad_key", "bad_date", "bad_number")
 # Accepted date_key texts: YYYY-MM-DD, YYYY-MM-DD HH:MM:SS, YYYY-MM-DDTHH:MM:SS, YYYYMMDD.
 _DATE_FORMS = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?|[0-9]{8})\z"
 _NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
+_WHOLE_NUMBER = r"^[+-]?([0-9]+([.]0*)?|[.]0+)\z"
 
 
 def clean_line(line: Column) -> Column:
@@ -71,9 +72,12 @@ def parse_date_text(text: Column) -> Column:
 
 
 def _measure(name: str) -> Column:
-    """The typed value of a measure's text; null if its column can't hold it."""
-    kind = "bigint" if name.endswith("quantity") else "decimal(18,2)"
-    return F.col(name).try_cast("decimal(38,6)").try_cast(kind)
+    """The typed value of a measure's text; null if it is no number that its column can hold.
+
+    Quantities are whole numbers, with or without zeros after a point."""
+    whole = name.endswith("quantity")
+    value = F.col(name).try_cast("decimal(38,6)").try_cast("bigint" if whole else "decimal(18,2)")
+    return F.when(F.col(name).rlike(_WHOLE_NUMBER if whole else _NUMBER), value)
 
 
 def _empty_to_null(value: Column) -> Column:
@@ -107,7 +111,7 @@ def bound_lines(lines: DataFrame) -> DataFrame:
     )
     bad_number = F.lit(False)
     for m in MEASURES:
-        bad_number = bad_number | (F.col(m).isNotNull() & (~F.col(m).rlike(_NUMBER) | _measure(m).isNull()))
+        bad_number = bad_number | (F.col(m).isNotNull() & _measure(m).isNull())
     checked = by_name.withColumns(
         {
             "key_ok": canonical_key(F.col("contact_key")).isNotNull(),

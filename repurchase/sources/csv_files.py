@@ -5,7 +5,7 @@ read as text and then typed by name, so files with reordered or extra columns
 load correctly and a missing ``transaction`` or ``received_at`` column gives
 nulls. Dates may be ``YYYY-MM-DD``, ``YYYY-MM-DD HH:MM:SS``,
 ``YYYY-MM-DDTHH:MM:SS`` or ``YYYYMMDD``; empty text is null. Any other date text
-fails the job, as does an invalid customer key.
+fails the job, as do an invalid customer key and a quantity that isn't a whole number.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 import csv
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repurchase.session import materialized
@@ -27,6 +27,12 @@ def _checked_date(text):
     return F.when(bad, F.raise_error(F.concat(F.lit("invalid date: "), text))).otherwise(parsed)
 
 
+def _checked_quantity(text: Column, name: str) -> Column:
+    value = text.cast("decimal(38,18)")
+    broken = F.raise_error(F.concat(F.lit(f"{name} is not a whole number: "), text))
+    return F.when(value != F.floor(value), broken).otherwise(value.cast("bigint")).alias(name)
+
+
 def read_transaction_csv(spark: SparkSession, path: str) -> DataFrame:
     """The typed log from ``;``-separated files with a header row at ``path``."""
     return type_log(read_raw_csv(spark, path), validate_keys=True)
@@ -63,8 +69,8 @@ def _read_group(spark: SparkSession, files: list[str]) -> DataFrame:
         text("transaction").alias("transaction"),
         _checked_date(text("date_key")).alias("date_key"),
         text("is_online").alias("is_online"),
-        text("core_quantity").cast("decimal(38,6)").cast("bigint").alias("core_quantity"),
-        text("other_quantity").cast("decimal(38,6)").cast("bigint").alias("other_quantity"),
+        _checked_quantity(text("core_quantity"), "core_quantity"),
+        _checked_quantity(text("other_quantity"), "other_quantity"),
         text("core_revenue").cast("decimal(18,2)").alias("core_revenue"),
         text("other_revenue").cast("decimal(18,2)").alias("other_revenue"),
         _checked_date(text("received_at")).alias("received_at"),

@@ -48,6 +48,20 @@ def test_one_bad_number_rejects_its_own_file_only(spark):
     assert [r["core_quantity"] for r in csv_exports.accepted_rows(lines).collect()] == [3]
 
 
+def test_quantities_are_whole_numbers(spark, tmp_path):
+    header, texts = "contact_key;date_key;core_quantity;core_revenue", ["2.0", "2.", "-3", "+.0", "", "2.5", "0.0000001", "1e3", "."]
+    lines = [(text, n, line) for text in texts for n, line in ((1, header), (2, f"{KEY.format(1)};2021-12-01;{text};2.5"))]
+    lines = spark.createDataFrame(lines, "file_name string, line_no int, line string")
+    assert {r["file_name"]: r["core_quantity"] for r in csv_exports.accepted_rows(lines).collect()} == {"2.0": 2, "2.": 2, "-3": -3, "+.0": 0, "": None}
+    assert {r["file_name"] for r in csv_exports.export_rejects(lines).where("reason = 'bad_number'").collect()} == {"2.5", "0.0000001", "1e3", "."}
+
+    (tmp_path / "good.csv").write_text(f"{header}\n{KEY.format(1)};2021-12-01;2.0;2.5\n")
+    assert csv_files.run_import_log(spark, str(tmp_path)).first()["core_quantity"] == 2
+    (tmp_path / "bad.csv").write_text(f"{header}\n{KEY.format(1)};2021-12-01;2.5;2.5\n")
+    with pytest.raises(Exception, match="core_quantity is not a whole number: 2.5"):
+        csv_files.run_import_log(spark, str(tmp_path))
+
+
 def test_files_are_read_by_their_own_headers(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"contact_key;date_key;is_online;core_quantity;other_quantity\n{KEY.format(1)};2021-12-01;Y;1;9\n")
     (tmp_path / "b.csv").write_text(f"other_quantity;core_quantity;is_online;date_key;contact_key\n9;1;Y;2021-12-01;{KEY.format(1)}\n")
