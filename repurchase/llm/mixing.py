@@ -3,11 +3,13 @@
 Each source sends its documents in a shuffled order. A document's virtual finish time is
 the number of words that its source has sent up to it, divided by the source's weight; a
 source that is through starts again, up to ``max_repeats`` times. The mix is the queue of
-all documents by finish time, cut off where it reaches the size of the whole corpus.
+all documents by finish time. It is cut off at the time when it reaches the size of the whole
+corpus, each source's last document going to the side that brings the source nearer its target.
 
 A place in the shuffled order is a hash of the document's id, so what the mix takes can be
-told from one threshold for each source and repeat. Texts are shuffled only to put the mix
-itself in order.
+told from one threshold for each source and repeat, and when a document finishes from the
+words that its source sends before each of a fixed number of places. Both tables are small, so
+texts cross the network only once, to put the mix itself in order.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from repurchase.llm.texts import broadcast_if_small, checkpointed, read_table
 
 WEIGHTS = (5, 2, 1)
-SLICES = 4096  # of virtual time, up to the expected end of the mix
+SLICES = 1 << 10  # of each source's order
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -58,61 +60,53 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rep
     )
 
 
-def _finish_times(sizes: DataFrame, targets: DataFrame) -> DataFrame:
-    """``sizes`` with each document's first finish time and the time that one pass of its source takes.
+def _slice(place: Column) -> Column:
+    return F.shiftright(place, 54)  # SLICES in the order of places
 
-    Running sums are taken within slices of a source's order, then moved by the sums of the
-    slices before, so a source that holds most rows is spread over all tasks.
-    """
-    part = F.shiftright("place", 54)  # 1,024 slices in the order of places
-    sliced = sizes.withColumn("part", part)
-    earlier = Window.partitionBy("source_key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    sums = sliced.groupBy("source_key", "part").agg(F.sum("size").alias("words"))
-    before = sums.withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0))).join(targets, "source_key")
-    within = F.sum("size").over(Window.partitionBy("source_key", "part").orderBy("place"))  # rows of one place finish together
-    return (
-        sliced.withColumn("within", within).join(before.drop("words"), ["source_key", "part"])
-        .withColumn("finish", (F.col("before") + F.col("within")) / F.col("weight"))
-        .withColumn("pass_time", F.col("source_size") / F.col("weight"))
-        .select("source_key", "place", "size", "finish", "pass_time", "level")
-    )
+
+def slice_sums(sizes: DataFrame) -> DataFrame:
+    """Per ``source_key`` and ``slice`` of its order: ``words`` in it and the source's words ``before`` it."""
+    earlier = Window.partitionBy("source_key").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sizes.groupBy("source_key", _slice(F.col("place")).alias("slice")).agg(F.sum("size").alias("words"))
+    return sums.withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
 
 
-def mix_thresholds(sizes: DataFrame, targets: DataFrame, max_repeats: int = 3) -> DataFrame:
+def mix_thresholds(sizes: DataFrame, slices: DataFrame, targets: DataFrame, max_repeats: int = 3) -> DataFrame:
     """Per ``source_key``: ``last_places``, the last place that each pass of the source gets into the mix.
 
-    ``sizes`` has ``source_key``, ``place`` and ``size``. A pass that doesn't get in has null.
+    ``sizes`` has ``source_key``, ``place`` and ``size``. A pass that doesn't get in has null. A document is in
+    if its source is nearer the target with it. The end of a pass is looked for in the slice where it must be,
+    then in one of SLICES parts of that slice, so that only a millionth of a source's documents are put in order.
     """
-    first = checkpointed(_finish_times(sizes, targets))
-    passes = F.array(*[F.col("finish") + F.col("pass_time") * n for n in range(max_repeats)])
-    queue = first.where("size > 0").select("size", "level", F.explode(passes).alias("finish"))
-    queue = queue.withColumn("slice", F.least(F.floor(F.col("finish") / F.col("level") * SLICES), F.lit(2 * SLICES)))
-    budget = first.agg(F.sum("size")).first()[0] or 0
-
-    slices = queue.groupBy("slice").agg(F.sum("size").alias("words"))
-    total = F.sum("words").over(Window.orderBy("slice"))  # over 2 * SLICES + 1 rows at most
-    cut = slices.withColumn("total", total).where(F.col("total") > budget).orderBy("slice").first()
-    if cut is None:
-        end = float("inf")
-    else:
-        rest = budget - (cut["total"] - cut["words"])
-        last = queue.where(F.col("slice") == cut["slice"]).groupBy("finish").agg(F.sum("size").alias("words"))
-        last = last.withColumn("total", F.sum("words").over(Window.orderBy("finish"))).where(F.col("total") > rest)
-        end = last.agg(F.min("finish")).first()[0]  # the first that no longer fits
-    places = [F.max(F.when(F.col("finish") + F.col("pass_time") * n < end, F.col("place"))) for n in range(max_repeats)]
-    return checkpointed(first.groupBy("source_key").agg(F.array(*places).alias("last_places")))
+    keys = ["source_key", "pass", "left"]
+    last_of = lambda parts, name: parts.where("before < left").groupBy(*keys).agg(F.max(F.struct(name, "before")).alias("at")).select(*keys, "at.*")
+    passes = targets.withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
+    passes = passes.select("source_key", "pass", (F.col("target") - F.col("source_size") * F.col("pass")).alias("left"))
+    coarse = checkpointed(last_of(slices.join(passes, "source_key"), "slice"))
+
+    placed = sizes.withColumns({"slice": _slice(F.col("place")), "part": F.shiftright("place", 44)})
+    parts = placed.join(broadcast_if_small(coarse), ["source_key", "slice"]).groupBy(*keys, "before", "part").agg(F.sum("size").alias("words"))
+    earlier = F.sum("words").over(Window.partitionBy("source_key", "pass").orderBy("part")) - F.col("words")
+    fine = checkpointed(last_of(parts.withColumn("before", F.col("before") + earlier), "part"))
+
+    rows = placed.join(broadcast_if_small(fine), ["source_key", "part"]).groupBy(*keys, "before", "part", "place").agg(F.sum("size").alias("size"))
+    middle = F.col("before") + F.sum("size").over(Window.partitionBy("source_key", "pass").orderBy("place")) - F.col("size") / 2
+    ends = rows.withColumn("taken", middle <= F.col("left")).groupBy("source_key", "pass", "before", "part").agg(F.max(F.when(F.col("taken"), F.col("place"))).alias("last"))
+    last = F.coalesce("last", F.when(F.col("before") > 0, F.shiftleft("part", 44) - 1))  # if none is taken, all before the part are
+    return ends.groupBy("source_key").agg(F.array(*[F.max(F.when(F.col("pass") == n, last)) for n in range(max_repeats)]).alias("last_places"))
 
 
 def _repeats() -> Column:
     """How often the mix takes a document at ``place``."""
-    return F.size(F.filter("last_places", lambda last: F.col("place") <= last))
+    return F.coalesce(F.size(F.filter("last_places", lambda last: F.col("place") <= last)), F.lit(0))
 
 
-def _thresholds(docs: DataFrame, weights: tuple[int, ...], max_repeats: int) -> tuple[DataFrame, DataFrame]:
-    """Sizes of all documents, and per source its target and thresholds."""
+def _thresholds(docs: DataFrame, weights: tuple[int, ...], max_repeats: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Sizes of all documents, sums of slices, and per source its target and thresholds."""
     sizes = checkpointed(docs.select("doc_id", *_keyed(docs), word_count(docs["text"]).alias("size")))
     targets = checkpointed(source_targets(sizes, weights, max_repeats))
-    return sizes, checkpointed(targets.join(mix_thresholds(sizes, targets, max_repeats), "source_key"))
+    slices = checkpointed(slice_sums(sizes))
+    return sizes, slices, checkpointed(targets.join(mix_thresholds(sizes, slices, targets, max_repeats), "source_key", "left"))
 
 
 def mix_table(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = 3) -> DataFrame:
@@ -122,20 +116,27 @@ def mix_table(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats:
     source. Rows with one ``doc_id`` are taken or left together; the order depends on ids
     alone, so reruns agree. An empty table gives an empty mix.
     """
-    sizes, sources = _thresholds(docs, weights, max_repeats)
+    sizes, _, sources = _thresholds(docs, weights, max_repeats)
     return sizes.join(broadcast_if_small(sources), "source_key").select(
         "doc_id", "size", "source_size", "target", (F.col("size") * _repeats()).alias("taken")
     )
 
 
 def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = 3) -> DataFrame:
-    """The mix itself in order of finish times: rows of ``docs`` with all their columns, each as often as the mix takes it."""
-    sizes, sources = _thresholds(docs, weights, max_repeats)
-    times = _finish_times(sizes, sources).select("source_key", "place", "finish", "pass_time").dropDuplicates(["source_key", "place"])
-    times = checkpointed(times.join(broadcast_if_small(sources.select("source_key", "last_places")), "source_key").where(_repeats() > 0))
-    finishes = F.transform("last_places", lambda last, n: F.when(F.col("place") <= last, F.col("finish") + F.col("pass_time") * n))
-    taken = docs.select(F.struct("*").alias("row"), *_keyed(docs)).join(broadcast_if_small(times), ["source_key", "place"])
-    taken = taken.select("row", "source_key", "place", F.explode(F.array_compact(finishes)).alias("finish"))
+    """The mix itself in order of finish times: rows of ``docs`` with all their columns, each as often as the mix takes it.
+
+    Within a slice of its source's order a document's time follows from its place, as if words were spread evenly.
+    Nulls, repeated rows and empty tables are dealt with as in ``mix_table``; ties are in order of source and place.
+    """
+    _, slices, sources = _thresholds(docs, weights, max_repeats)
+    keyed = docs.select(F.struct("*").alias("row"), *_keyed(docs)).join(broadcast_if_small(sources), "source_key")
+    keyed = keyed.where(_repeats() > 0).withColumn("slice", _slice(F.col("place")))  # the rest isn't shuffled
+    share = (F.col("place") - F.shiftleft("slice", 54)) / float(1 << 54)
+    finish = (F.col("before") + F.col("words") * share) / F.col("weight")
+    timed = keyed.join(broadcast_if_small(slices), ["source_key", "slice"]).withColumn("finish", finish)
+    pass_time = F.col("source_size") / F.col("weight")
+    finishes = F.transform("last_places", lambda last, n: F.when(F.col("place") <= last, F.col("finish") + pass_time * n))
+    taken = timed.select("row", "source_key", "place", F.explode(F.array_compact(finishes)).alias("finish"))
     return taken.orderBy("finish", "source_key", "place").select("row.*")
 
 

@@ -15,7 +15,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -43,13 +43,15 @@ def fingerprint(text: str, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (long) per row; null and empty texts have 0."""
+    """``doc_id`` and ``fingerprint`` (long) per row, and other columns of ``docs`` but ``text``; null and empty texts have 0."""
+    others = [name for name in docs.columns if name != "text"]
 
     def compute(batch: pa.RecordBatch) -> dict:
-        texts = batch.column("text").to_pylist()
-        return {"doc_id": batch.column("doc_id"), "fingerprint": [fingerprint(t, shingle_words) for t in texts]}
+        prints = [fingerprint(t or "", shingle_words) for t in batch.column("text").to_pylist()]
+        return {name: batch.column(name) for name in others} | {"fingerprint": prints}
 
-    return map_batches(id_and_text(docs), compute, "doc_id long, fingerprint long")
+    schema = ", ".join(f"{name} {docs.schema[name].dataType.simpleString()}" for name in others)
+    return map_batches(docs, compute, f"{schema}, fingerprint long")
 
 
 def _masks(blocks: int, shared: int) -> Iterable[int]:
@@ -105,6 +107,17 @@ def _linked_by_neighbours(values: DataFrame, max_bits: int) -> DataFrame:
     return around.join(centre, "value").where("a != fingerprint").select("a", F.col("fingerprint").alias("b"))
 
 
+def _grouped(marked: DataFrame, order: Column, max_bits: int) -> DataFrame:
+    """``fingerprint``, ``first`` and ``rows``: the least ``order`` and the rows of ``marked`` in its group."""
+    values = checkpointed(marked.groupBy("fingerprint").agg(F.min(order).alias("first"), F.count("*").alias("copies")))
+    linked = connected_components(close_pairs(values, max_bits))
+    members = values.join(linked, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("component"), "first", "copies"
+    )
+    groups = members.groupBy("component").agg(F.min("first").alias("first"), F.sum("copies").alias("rows"))
+    return members.drop("first").join(groups, "component").select("fingerprint", "first", "rows")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``.
 
@@ -114,30 +127,33 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     part but never names a group, so a group of such rows alone has a null ``component_id``.
     Repeated rows each get a row; an empty table gives none.
     """
-    marked = checkpointed(fingerprints(docs, shingle_words))
-    values = checkpointed(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
-    linked = connected_components(close_pairs(values, max_bits))
-    members = values.join(linked, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("component", "fingerprint").alias("component"), "first_id", "copies"
-    )
-    groups = members.groupBy("component").agg(F.min("first_id").alias("group_id"), F.sum("copies").alias("rows"))
-    named = members.join(groups.where("rows > 1"), "component").select("fingerprint", "group_id", "rows")
+    marked = checkpointed(fingerprints(id_and_text(docs), shingle_words))
+    named = _grouped(marked, F.col("doc_id"), max_bits).where("rows > 1")
     return marked.join(named, "fingerprint", "left").select(
         "doc_id",
         F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
-        F.when(F.col("rows") > 1, F.col("group_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.when(F.col("rows") > 1, F.col("first")).otherwise(F.col("doc_id")).alias("component_id"),
     )
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: that with the smallest ``doc_id``.
+    """``docs`` with one row of each near-duplicate group: that with the smallest ``doc_id``, nulls last.
 
-    Of rows with the same ``doc_id`` one stays. Rows without one all stay, as nothing tells them apart.
+    Each row is judged by its own text, also where rows share an id; of those the one whose text has
+    the smallest hash stays. So every text stays or has a near copy that does, whatever the order of
+    rows. An empty table stays empty.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.union(docs.where(F.col("doc_id").isNull()))
+    own = [F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("number"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest")]
+    marked = checkpointed(fingerprints(docs.select(*own, F.coalesce("text", F.lit("")).alias("text")), shingle_words))
+    key = ["unnamed", "number", "digest"]
+    kept = _grouped(marked, F.struct(*key), max_bits).select("first.*").distinct()
+    kept = checkpointed(marked.join(kept, key).groupBy(*key).agg(F.count("*").alias("copies")))
+    rows = docs.select(F.struct("*").alias("row"), *own)
+    once = rows.join(kept.where("copies = 1"), key, "left_semi").select("row")
+    several = kept.where("copies > 1")
+    if not several.isEmpty():  # rows alike in id and text, told apart by nothing that matters
+        once = once.union(rows.join(several, key, "left_semi").groupBy(*key).agg(F.first("row").alias("row")).select("row"))
+    return once.select("row.*")
 
 
 def run_near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

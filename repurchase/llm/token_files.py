@@ -43,27 +43,35 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
 
 
 class TextEncoder:
-    """Encodes whole texts with a byte-level tokenizer, each distinct word once."""
+    """Encodes whole texts with a byte-level tokenizer, words that come back from memory.
 
-    def __init__(self, path: str, max_words: int = 500_000):
+    Words are kept in two generations of up to ``max_bytes`` each, counting letters and ids. When the
+    younger one is full it becomes the older, whose words stay if they are met again.
+    """
+
+    def __init__(self, path: str, max_bytes: int = 5_000_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.words, self.max_words = {}, max_words
+        self.words, self.older, self.held, self.max_bytes = {}, {}, 0, max_bytes
 
     def encode(self, texts: list[str], end_id: int) -> list[bytes]:
         """Ids of each text and ``end_id``, as little-endian integers of ``dtype``."""
         chunked = [CHUNK.findall(text) for text in texts]
-        new = list(set().union(*chunked).difference(self.words))
-        if len(self.words) + len(new) > self.max_words:
-            self.words = {}
-            new = list(set().union(*chunked))
+        new = set().union(*chunked).difference(self.words)
+        known = {word: self.older[word] for word in new & self.older.keys()}
+        new = list(new.difference(known))
         found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.words.update((word, np.array(x.ids, self.dtype).tobytes()) for word, x in zip(new, found))
+        known.update((word, np.array(x.ids, self.dtype).tobytes()) for word, x in zip(new, found))
+        self.words.update(known)
         end = np.array([end_id], self.dtype).tobytes()
-        return [b"".join(map(self.words.__getitem__, chunks)) + end for chunks in chunked]
+        encoded = [b"".join(map(self.words.__getitem__, chunks)) + end for chunks in chunked]
+        self.held += sum(map(len, known)) + sum(map(len, known.values()))
+        if self.held > self.max_bytes:
+            self.words, self.older, self.held = {}, self.words, 0
+        return encoded
 
 
 @cache

@@ -78,6 +78,26 @@ def test_near_duplicate_groups_equal_brute_force(spark, rows):
     assert kept.columns == ["doc_id", "text", "source", "size", "fingerprint"]
 
 
+def test_no_text_without_a_near_copy_is_lost(spark):
+    one, other = "one text that stands here for all to read", "another text that nobody else has ever had"
+    rows = [(1, one, "a"), (7, one, "a"), (7, other, "b"), (None, other + " before", "c"), (None, other, "d"), (9, None, "e"), (9, "", "f"), (9, None, "e")]
+    for order in (rows, rows[::-1], rows[2:] + rows[:2]):
+        kept = simhash.without_near_duplicates(frame(spark, order)).collect()
+        assert sorted((r["doc_id"], r["text"]) for r in kept if r["text"] and r["doc_id"]) == [(1, one), (7, other)]
+        assert len(kept) == 4 and sum(not r["text"] for r in kept) == 1 and sum(r["doc_id"] is None for r in kept) == 1
+    assert simhash.without_near_duplicates(frame(spark, rows).limit(0)).count() == 0
+
+
+def test_mix_ends_each_source_as_near_its_target_as_documents_allow(spark):
+    # One long document at the end of a source's order is taken only if that brings the source nearer its target.
+    draw = random.Random(6)
+    docs = [(i, "w " * (400 if i % 50 == 0 else draw.randint(0, 9)), "abc"[i % 7 % 3]) for i in range(700)]
+    got = mixing.mix_table(frame(spark, docs)).collect()
+    for target in {r["target"] for r in got}:
+        taken = sum(r["taken"] for r in got if r["target"] == target)
+        assert abs(taken - target) <= 200
+
+
 def test_large_groups_are_linked_like_small_ones(spark):
     draw = random.Random(3)
     centre = draw.getrandbits(63)
