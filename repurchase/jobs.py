@@ -3,7 +3,7 @@
 Used by the command line (``python -m repurchase``); each function reads the
 tables it needs from ``data_dir`` and returns its result as a DataFrame. Only
 ``import_log`` reads ``;``-separated files there. Jobs about one week also take
-its ``cutoff`` or ``scoring_date``.
+its ``cutoff`` or ``scoring_date``, and scoring a stored ``model``.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repurchase.operators import backtest, features, gap_series, ordering, profiles, quality, weekly
-from repurchase.plans import incremental, models, predict, retrain
+from repurchase.operators import backtest, features, gap_series, ordering, profiles, quality, reach, sales_forecast, weekly
+from repurchase.plans import buying, incremental, models, predict, probabilities, retrain
 from repurchase.sources import csv_exports, csv_files, transactions
 
 Job = Callable[..., DataFrame]
@@ -89,4 +89,8 @@ JOBS: dict[str, Job] = {
     "return_curve": gap_series.run_return_curve,
     "score_with_saved_model": predict.run_score_with_saved_model,
     "targeting_lift": models.run_targeting_lift,
+    "purchase_forecast": buying.run_purchase_forecast,
+    "purchase_probabilities": probabilities.run_purchase_probabilities,
+    "sales_forecast": sales_forecast.run_sales_forecast,
+    "trailing_active_customers": reach.run_trailing_active_customers,
 }

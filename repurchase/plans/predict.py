@@ -150,11 +150,18 @@ def score_with_saved_model(tx: DataFrame, model_path: str, predictions_path: str
     return read_predictions(tx.sparkSession, predictions_path)
 
 
-def run_score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and store the forest at the cutoff, then score the week after the next from the stored model."""
+def run_score_with_saved_model(
+    spark: SparkSession, data_dir: str, scoring_date: dt.date = config.SCORING_DATE + dt.timedelta(days=7), model: str | None = None
+) -> DataFrame:
+    """Score customers at ``scoring_date`` by the model stored in the folder ``model``.
+
+    Without one, the forest is first fitted at the standard cutoff and stored.
+    """
     out, tx = run_dir(spark, "score_with_saved_model"), read_log(spark, data_dir)
-    train_forest(training_table(tx), config.COMPAT_FEATURES, f"{out}/model")
-    return score_with_saved_model(tx, f"{out}/model", f"{out}/predictions", config.SCORING_DATE + dt.timedelta(days=7))
+    if model is None:
+        model = f"{out}/model"
+        train_forest(training_table(tx), config.COMPAT_FEATURES, model)
+    return score_with_saved_model(tx, model, f"{out}/predictions", scoring_date)
 
 
 def run_predict_next_week(
@@ -173,11 +180,15 @@ def run_predict_next_week_documented(
     return read_predictions(spark, run.predictions_path)
 
 
-def run_weekly_production_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run of the week after the standard scenario, with all export files as its delivery."""
-    week, out = dt.timedelta(days=7), run_dir(spark, "weekly_production_run")
+def run_weekly_production_run(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: dt.date = config.CUTOFF + dt.timedelta(days=7),
+    scoring_date: dt.date = config.SCORING_DATE + dt.timedelta(days=7),
+) -> DataFrame:
+    """The run of one week, by default that after the standard scenario, with all export files as its delivery."""
     log_so_far, lines = read_log(spark, data_dir), read_table(spark, data_dir, "export_lines")
-    return weekly_production_run(log_so_far, lines, out, config.CUTOFF + week, config.SCORING_DATE + week)
+    return weekly_production_run(log_so_far, lines, run_dir(spark, "weekly_production_run"), cutoff, scoring_date)
 
 
 def run_train_random_forest(spark: SparkSession, data_dir: str, cutoff: dt.date = config.CUTOFF) -> DataFrame:
