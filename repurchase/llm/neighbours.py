@@ -3,8 +3,8 @@
 A sample of the vectors is halved again and again into groups of equal size, whose means are
 the centroids. Every vector is filed in the list of its nearest centroid and, if it lies near
 a boundary, in those of the next ones. A query reads only the lists whose centroids aren't
-much further than the nearest. Each vector is compared with all centroids, a few thousand at
-most, which every task holds in memory.
+much further than the nearest. Centroids are found by a walk over a graph in memory, which links
+each to those around it, so a vector is compared with a small part of them.
 
 Lists are cut into parts of bounded size, and so are the queries of a list. Equal vectors are
 searched once, and only the few with the smallest ids can be found, so groups of copies are
@@ -13,6 +13,7 @@ no burden. Similarities are computed anew from the vectors themselves.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,9 +37,10 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Centroids:
-    """Unit vectors in the middle of the posting lists."""
+    """Unit vectors in the middle of the posting lists, each with the numbers of those nearest to it."""
 
     vectors: np.ndarray
+    links: np.ndarray
 
     @classmethod
     def fit(cls, sample: np.ndarray, size: int) -> Centroids:
@@ -58,22 +60,54 @@ class Centroids:
             order = np.argsort(group @ (ends[0] - ends[1]), kind="stable")
             groups += [group[order[: len(group) // 2]], group[order[len(group) // 2 :]]]
         centroids = np.array(done)
-        return cls(_unit(np.where(np.linalg.norm(centroids, axis=1, keepdims=True) > 0, centroids, 1.0)))
+        return cls.linked(_unit(np.where(np.linalg.norm(centroids, axis=1, keepdims=True) > 0, centroids, 1.0)))
+
+    @classmethod
+    def linked(cls, vectors: np.ndarray, links: int = 16) -> Centroids:
+        """Link each of ``vectors`` to the ``links`` nearest others."""
+        links, found = min(links, len(vectors) - 1), []
+        for start in range(0, len(vectors), 1024):
+            near = vectors[start : start + 1024] @ vectors.T
+            near[np.arange(len(near)), start + np.arange(len(near))] = -np.inf
+            found.append(np.argpartition(-near, links - 1, axis=1)[:, :links] if links else np.zeros((len(near), 0), np.int64))
+        return cls(vectors, np.concatenate(found))
 
     def nearest(self, vectors: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers and distances of the ``most`` nearest centroids, or all if there are fewer, nearest first."""
-        near = vectors @ self.vectors.T
-        most = min(most, near.shape[1])
-        found = np.sort(np.argpartition(-near, most - 1, axis=1)[:, :most], axis=1)
-        order = np.argsort(-np.take_along_axis(near, found, 1), axis=1, kind="stable")
-        found = np.take_along_axis(found, order, 1)
-        return found, np.sqrt(np.maximum(0, 2 - 2 * np.take_along_axis(near, found, 1)))
+        """Numbers and distances of the ``most`` nearest centroids found, or all if there are fewer, nearest first.
+
+        The walk starts from a few centroids spread over all. It keeps the nearest ones met and follows the links of
+        every one of them, until these lead to none that is nearer.
+        """
+        total, count = len(self.vectors), len(vectors)
+        kept, most = min(total, max(most, 16)), min(total, most)
+        starts = np.unique(np.linspace(0, total - 1, min(total, max(kept, int(16 * total**0.5)))).astype(np.int64))
+        numbers, near = np.tile(starts, (count, 1)), vectors @ self.vectors[starts].T
+        met, followed = np.zeros((count, total), bool), np.zeros(numbers.shape, bool)
+        met[:, starts] = True
+        while True:
+            best = np.argpartition(-near, min(kept, near.shape[1]) - 1, axis=1)[:, :kept]
+            numbers, near, followed = (np.take_along_axis(x, best, 1) for x in (numbers, near, followed))
+            row, place = np.nonzero(~followed & (near > -np.inf))
+            if not len(row):
+                break
+            followed[row, place] = True
+            ways = np.unique((row[:, None] * total + self.links[numbers[row, place]]).ravel())
+            row, found = np.divmod(ways[~met.ravel()[ways]], total)
+            met[row, found] = True
+            sizes = np.bincount(row, minlength=count)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            fresh, closeness = np.zeros((count, sizes.max()), np.int64), np.full((count, sizes.max()), -np.inf)
+            fresh[row, place], closeness[row, place] = found, np.einsum("ij,ij->i", vectors[row], self.vectors[found])
+            numbers, near = np.hstack([numbers, fresh]), np.hstack([near, closeness])
+            followed = np.hstack([followed, np.zeros(fresh.shape, bool)])
+        order = np.lexsort((numbers, -near), axis=1)[:, :most]
+        return np.take_along_axis(numbers, order, 1), np.sqrt(np.maximum(0, 2 - 2 * np.take_along_axis(near, order, 1)))
 
     def lists(self, vectors: np.ndarray, ratio: float, most: int) -> list[list[int]]:
         """For each unit vector the lists within ``ratio`` times the distance to the nearest, ``most`` at most."""
         found = []
-        for start in range(0, len(vectors), 512):
-            numbers, distances = self.nearest(vectors[start : start + 512], most)
+        for start in range(0, len(vectors), 256):
+            numbers, distances = self.nearest(vectors[start : start + 256], most)
             chosen = distances <= ratio * distances[:, :1] + 1e-12
             found += [row[keep].tolist() for row, keep in zip(numbers, chosen)]
         return found
@@ -85,11 +119,18 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def fit_centroids(vectors: DataFrame, max_sample: int = 20_000, per_list: int = 500, max_lists: int = 4096) -> Centroids:
-    """Centroids of lists with about ``per_list`` vectors, from at most ``max_sample`` of them, chosen by a hash."""
+def fit_centroids(vectors: DataFrame, per_list: int = 500, sample_per_list: int = 8, least_sample: int = 20_000) -> Centroids:
+    """Centroids of lists with about ``per_list`` vectors.
+
+    Beyond 10,000 lists their number grows as four times the root of that of the vectors, and lists grow with it.
+    Centroids are fitted on ``sample_per_list`` vectors for each list, ``least_sample`` at least, chosen by a hash.
+    """
     total = vectors.count()
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max_sample).select("embedding").toArrow()["embedding"]
-    lists = min(max_lists, -(-total // per_list))
+    lists = math.ceil(min(total / per_list, max(10_000, 4 * total**0.5)))
+    size = max(least_sample, sample_per_list * lists)
+    hashed = F.xxhash64("vec_id")
+    likely = vectors if total <= 2 * size else vectors.where(F.pmod(hashed, F.lit(1 << 30)) < int((1 << 30) * 1.5 * size / total))
+    sample = likely.orderBy(hashed, "vec_id").limit(size).select("embedding").toArrow()["embedding"]
     return Centroids.fit(_unit(_matrix(sample)), max(1, len(sample) // lists))
 
 
@@ -124,14 +165,15 @@ def _search(k: int):
     return search
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, ratio: float = 1.2, replicas: int = 8, probes: int | None = None, centroids: Centroids | None = None) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, ratio: float = 1.2, replicas: int = 8, query_ratio: float = 1.7, probes: int | None = None, centroids: Centroids | None = None) -> DataFrame:
     """The ``k`` nearest of ``vectors`` by cosine for each of ``queries``, both with ``vec_id`` and ``embedding``.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller ``vec_id``. A vector
     isn't its own neighbour: rows with the query's id are left out. Rows without an id and vectors that
     are null, zero or hold null or infinite components take no part. All vectors must have one length.
     Repeated rows count once. ``ratio`` and ``replicas`` say in how many lists vectors near a boundary are
-    filed, ``probes`` how many lists a query reads at most: if not given, 64 or a 32nd of all, whichever is more.
+    filed. A query reads the lists whose centroids are at most ``query_ratio`` times as far as the nearest one,
+    up to ``probes``: if not given, 64 or a 32nd of all, whichever is more.
     """
     def prepared(rows: DataFrame) -> DataFrame:
         rows = rows.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
@@ -147,7 +189,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, ratio
     probes = probes or max(64, len(centroids.vectors) // 32)
     distinct = asked.groupBy("embedding").agg(F.min("vec_id").alias("query"))
     filed = checkpointed(_filed(points, centroids, ratio, replicas))
-    reading = checkpointed(_filed(distinct.select(F.col("query").alias("vec_id"), "embedding"), centroids, 2.0, probes))
+    reading = checkpointed(_filed(distinct.select(F.col("query").alias("vec_id"), "embedding"), centroids, query_ratio, probes))
 
     parts = lambda rows, name: rows.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("int").alias(name))
     sizes = F.broadcast(parts(filed, "point_parts").join(parts(reading, "query_parts"), "list"))  # a row for each list

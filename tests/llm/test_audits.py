@@ -11,6 +11,7 @@ import pytest
 
 import repurchase.llm
 from repurchase.llm import decontamination, divergence, repetition
+from repurchase.llm.neighbours import Centroids
 from repurchase.llm.repetition import Run
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -151,3 +152,25 @@ def test_repetition_is_reported_and_cut(spark):
     cut = repetition.without_repetition(frame)
     assert [r["text"] for r in cut.collect()] == [f"Title {line} end", "no  repetition", None, "", "ha", "a b", "x" * 90_000]
     assert cut.columns == frame.columns and repetition.repetition_report(frame.limit(0)).collect() == []
+
+
+def test_centroid_walk_and_pruning_find_neighbours_in_thousands_of_lists():
+    draw = np.random.default_rng(7)
+    vectors = draw.normal(size=(800, 32))[draw.integers(800, size=30_000)] + 0.6 * draw.normal(size=(30_000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    centroids = Centroids.fit(vectors, 7)
+    assert len(centroids.vectors) > 4096
+    queries = vectors[::300]
+    exact = np.argsort(-(queries @ centroids.vectors.T), axis=1)[:, :8]
+    assert np.mean([len({*a} & {*b}) / 8 for a, b in zip(exact, centroids.nearest(queries, 8)[0])]) > 0.9
+
+    lists = {}
+    for number, filed in enumerate(centroids.lists(vectors, 1.2, 8)):
+        for one in filed:
+            lists.setdefault(one, []).append(number)
+    found = compared = 0
+    for query, read in zip(queries, centroids.lists(queries, 1.7, 128)):
+        seen = sorted({number for one in read for number in lists.get(one, [])})
+        nearest = np.argsort(-(vectors @ query), kind="stable")[:6]
+        found, compared = found + len({*nearest.tolist()} & {*seen}), compared + len(seen)
+    assert found / 6 / len(queries) > 0.9 and compared / len(queries) < 0.1 * len(vectors)
