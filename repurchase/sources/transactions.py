@@ -104,8 +104,9 @@ def corrected_transactions(tx: DataFrame) -> DataFrame:
     Of different rows that arrived together the greatest is kept, comparing columns in order.
     """
     version = F.struct("received_at", *[c for c in TYPED_COLUMNS if c != "received_at"])
-    latest = tx.where("transaction is not null").groupBy("transaction").agg(F.max(version).alias("row"))
-    return latest.select("row.*").select(*TYPED_COLUMNS).union(tx.where("transaction is null").select(*TYPED_COLUMNS))
+    lone = F.when(F.col("transaction").isNull(), F.monotonically_increasing_id())  # a group of its own for each row without an id
+    latest = tx.withColumn("lone", lone).groupBy("transaction", "lone").agg(F.max(version).alias("row"))
+    return latest.select("row.*").select(*TYPED_COLUMNS)
 
 
 def run_corrected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
