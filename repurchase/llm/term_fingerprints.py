@@ -27,9 +27,13 @@ from xxhash import xxh32_intdigest, xxh64_intdigest
 
 from repurchase.llm.texts import Memo, checkpointed, id_and_text, map_batches, read_table
 
-SUBSETS = 22
-#: Subset 0 is the whole lexicon, the others hold an eighth to a 512th of it, so texts of any length have some of few terms.
-HALVINGS = [0] + [3 + i % 7 for i in range(SUBSETS - 1)]
+SUBSETS = 64
+#: Subset 0 is the whole lexicon. The others hold a quarter to a 1024th of it, seven of each
+#: size, so that texts of any length have several with one to three of their terms: few
+#: enough to outlive an edit of half the text, and enough to tell it from another one.
+HALVINGS = [0] + [2 + i % 9 for i in range(SUBSETS - 1)]
+_FACTORS = np.random.default_rng(7).integers(0, 1 << 63, SUBSETS, np.uint64) * np.uint64(2) + np.uint64(1)
+_SHIFTS = np.array([64 - max(1, halvings) for halvings in HALVINGS], np.uint64)
 _TERM = re.compile(r"\w+")
 
 
@@ -62,23 +66,28 @@ def lexicon(docs: DataFrame, least_share: float = 0.0005, most_share: float = 0.
     return np.sort(band.select("term").toPandas()["term"].to_numpy(np.int64))
 
 
+def _in_subsets(values: np.ndarray) -> np.ndarray:
+    """Whether each term, given by its hash, belongs to each subset.
+
+    A term is in a subset if the leading bits of its hash times the subset's own odd factor are zero.
+    """
+    blocks = np.split(values[:, None], range(4096, len(values), 4096))  # a product takes eight times the room of its answer
+    inside = np.concatenate([block * _FACTORS >> _SHIFTS == 0 for block in blocks])
+    inside[:, 0] = True
+    return inside
+
+
 class Fingerprinter:
     """Hashes the lexicon terms of texts, subset by subset."""
 
     def __init__(self, known: np.ndarray):
-        self.known = set(known.tolist())
-        self.marks = Memo(self._known, limit=500_000)
+        self.known = set(known.view(np.uint64).tolist())
+        self.hashes = Memo(self._hash, limit=500_000)
 
-    def _known(self, term: str) -> tuple[int, int] | None:
-        """The mark of a lexicon term, None for others."""
+    def _hash(self, term: str) -> int | None:
+        """The hash of a lexicon term, None for others."""
         value = xxh64_intdigest(term)
-        return self._mark(term) if (value - (1 << 64) if value >> 63 else value) in self.known else None
-
-    @staticmethod
-    def _mark(term: str) -> tuple[int, int]:
-        """A term's hash, and as bits the subsets that it belongs to."""
-        chances = (xxh32_intdigest(term, seed=i) >> (32 - halvings) for i, halvings in enumerate(HALVINGS))
-        return xxh64_intdigest(term), sum(1 << i for i, chance in enumerate(chances) if chance == 0)
+        return value if value in self.known else None
 
     def fingerprint(self, text: str) -> bytes:
         """A 32-bit hash for each subset, 0 if the text has none of its terms.
@@ -86,12 +95,14 @@ class Fingerprinter:
         A text without lexicon terms is told by all its terms instead, so that such texts differ too.
         """
         words = terms(text)
-        marks = sorted(mark for mark in map(self.marks.__getitem__, words) if mark) or sorted(map(self._mark, words))
-        if not marks:
-            return bytes(4 * SUBSETS)
-        values, inside = np.array([m[0] for m in marks], np.uint64), np.array([m[1] for m in marks], np.int64)
-        own = (values[inside >> i & 1 == 1] for i in range(SUBSETS))
-        return np.array([max(1, xxh32_intdigest(x.tobytes())) if len(x) else 0 for x in own], ">u4").tobytes()
+        hashes = [h for h in map(self.hashes.__getitem__, words) if h is not None] or list(map(xxh64_intdigest, words))
+        values = np.sort(np.array(hashes, np.uint64))
+        subsets, places = np.nonzero(_in_subsets(values).T)
+        ends = np.searchsorted(subsets, np.arange(SUBSETS + 1)) * values.itemsize
+        own, prints = values[places].tobytes(), np.zeros(SUBSETS, ">u4")
+        for i in np.flatnonzero(np.diff(ends)):
+            prints[i] = max(1, xxh32_intdigest(own[ends[i] : ends[i + 1]]))
+        return prints.tobytes()
 
 
 def likeness(one: bytes, other: bytes) -> float:

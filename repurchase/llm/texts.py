@@ -57,13 +57,16 @@ def _array(values, kind: pa.DataType) -> pa.Array:
 class Memo(dict):
     """``function``'s results by argument, emptied whenever it holds ``limit`` of them.
 
-    Emptying costs repeated work, never a result, and bounds a worker's memory."""
+    Arguments longer than ``longest``, such as texts without spaces, aren't kept. Both
+    cost repeated work, never a result, and bound a worker's memory."""
 
-    def __init__(self, function: Callable, limit: int = 1_000_000):
+    def __init__(self, function: Callable, limit: int = 1_000_000, longest: int = 64):
         super().__init__()
-        self.function, self.limit = function, limit
+        self.function, self.limit, self.longest = function, limit, longest
 
     def __missing__(self, key):
+        if len(key) > self.longest:
+            return self.function(key)
         if len(self) >= self.limit:
             self.clear()
         value = self[key] = self.function(key)

@@ -3,11 +3,13 @@
 import random
 import re
 import textwrap
+from collections import Counter
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh32_intdigest, xxh64_intdigest
 
 from repurchase.llm import license_scan, mixing, neighbours, personal_data, quality, simhash, term_fingerprints
 from repurchase.llm.components import connected_components
@@ -201,26 +203,50 @@ def test_values_after_credential_words_are_redacted():
     assert {t: personal_data.redact(t, model.spans(t)) for t in texts} == {t: clean or t for t, clean in texts.items()}
 
 
-def test_fingerprints_compare_texts_with_their_edits(spark, rows):
+def _brute_fingerprint(text, lexicon):
+    words = set(re.findall(r"\w+", text.lower()))
+    hashes = sorted(xxh64_intdigest(w) for w in (words & lexicon or words))
+    own = []
+    for factor, halvings in zip(term_fingerprints._FACTORS.tolist(), term_fingerprints.HALVINGS):
+        members = [h for h in hashes if halvings == 0 or h * factor % 2**64 < 2 ** (64 - halvings)]
+        own.append(max(1, xxh32_intdigest(b"".join(h.to_bytes(8, "little") for h in members))) if members else 0)
+    return own
+
+
+def test_fingerprints_equal_brute_force(spark, rows):
+    rows = [(i, t, None) for i, t in {i: t for i, t, _ in rows if i is not None}.items()]
+    rows += [(900, " ".join(f"w{i}" for i in range(10_000)), None), (901, "x" * 100_000, None)]
     docs = frame(spark, rows)
-    got = term_fingerprints.fingerprint_stability(docs, term_fingerprints.lexicon(docs)).where("doc_id is not null").collect()
-    by_id = {i: t or "" for i, t, _ in rows if i is not None}
-    order = sorted(by_id, reverse=True)
-    following = dict(zip(order, order[1:]))
-    for r in got:
-        text = by_id[r["doc_id"]]
-        if r["doc_id"] in following and r["doc_id"] != 5:  # two rows have the id 5
-            half = len(text) // 2
-            changed = text[: len(text) - half] + by_id[following[r["doc_id"]]][:half]
-            assert r["edited_sha256"] == sha256(changed.encode()).hexdigest()
-    prints = {}
-    for r in got:
-        prints.setdefault(by_id[r["doc_id"]], set()).add(r["fingerprint"])
-    assert all(len(found) == 1 for found in prints.values())
+    got = {r["doc_id"]: r for r in term_fingerprints.fingerprint_stability(docs, term_fingerprints.lexicon(docs)).collect()}
+    texts = {i: t or "" for i, t, _ in rows}
+    found = Counter(w for t in texts.values() for w in set(re.findall(r"\w+", t.lower())))
+    lexicon = {w for w, n in found.items() if 2 <= n <= 0.2 * len(texts)}
+    order = sorted(texts, reverse=True)
+    assert got.keys() == texts.keys()
+    for i, following in zip(order, order[1:] + order[:1]):
+        text, half = texts[i], len(texts[i]) // 2
+        changed = text[: len(text) - half] + texts[following][:half]
+        own, edited, other = (_brute_fingerprint(t, lexicon) for t in (text, changed, texts[following]))
+        alike = lambda a, b: sum(x == y != 0 for x, y in zip(a, b)) / sum(x + y > 0 for x, y in zip(a, b)) if any(a + b) else 1
+        assert got[i]["n_chars"] == len(text) and got[i]["edited_sha256"] == sha256(changed.encode()).hexdigest()
+        for name, wanted in (("fingerprint", own), ("edited_fingerprint", edited)):
+            assert got[i][name] == "".join(f"{h:08x}" for h in wanted)
+        assert got[i]["near_edited"] == pytest.approx(alike(own, edited)) and got[i]["near_next"] == pytest.approx(alike(own, other))
+
+
+def test_fingerprints_with_repeated_and_missing_ids(spark, rows):
+    docs = frame(spark, rows)
+    got = term_fingerprints.fingerprint_stability(docs, term_fingerprints.lexicon(docs)).collect()
+    assert Counter(r["doc_id"] for r in got) == Counter(i for i, _, _ in rows)
     alone = term_fingerprints.fingerprint_stability(docs.limit(1), np.zeros(0, np.int64)).first()
     assert alone["near_next"] == 1.0
 
 
+def test_fingerprints_tell_edited_texts_from_others(spark, sf01):
+    got = term_fingerprints.run_fingerprint_stability(spark, sf01).selectExpr("avg(cast(near_edited > near_next as int)) share").first()
+    assert got["share"] > 0.9
+
+
 def test_neighbours_equal_brute_force(spark):
     draw = np.random.default_rng(0)
     vectors = draw.normal(size=(1500, 8)).round(3)
