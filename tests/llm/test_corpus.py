@@ -203,6 +203,31 @@ def test_values_after_credential_words_are_redacted():
     assert {t: personal_data.redact(t, model.spans(t)) for t in texts} == {t: clean or t for t, clean in texts.items()}
 
 
+def test_tokens_accounts_and_machines_are_found_whole():
+    # Made-up credentials, accounts with right check digits, and addresses, in sentences of this test.
+    draw, model = random.Random(11), personal_data.span_model()
+    pick = lambda chars, n: "".join(draw.choices(chars, k=n))
+    mixed, hexed = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", "0123456789abcdef"
+
+    def account():
+        number = pick("0123456789", 18)  # D is 13 and E is 14
+        whole = f"DE{98 - int(number + '131400') % 97:02}{number}"
+        return draw.choice([whole, " ".join(textwrap.wrap(whole, 4))])
+
+    private = {
+        "SECRET": lambda: draw.choice(["ghp_", "glpat-", "sk-"]) + pick(mixed, 36),
+        "ACCOUNT": account,
+        "MACHINE": lambda: ":".join(pick(hexed, 4) for _ in range(8)),
+    }
+    public = [lambda: pick(hexed, 40), lambda: pick(hexed, 64), lambda: "3.10.12-beta", lambda: "12:30:45", lambda: "-".join(pick(hexed, n) for n in (8, 4, 4, 4, 12)), lambda: "std::vector"]
+    for kind, make in private.items():
+        texts = [f"Yesterday {make()} was seen by all of us" for _ in range(200)]
+        wanted = f"Yesterday [{kind}] was seen by all of us"
+        assert sum(personal_data.redact(t, model.spans(t)) == wanted for t in texts) >= 195
+    texts = [f"Yesterday {make()} was seen by all of us" for make in public for _ in range(100)]
+    assert sum(personal_data.redact(t, model.spans(t)) != t for t in texts) <= 6
+
+
 def _brute_fingerprint(text, lexicon):
     words = set(re.findall(r"\w+", text.lower()))
     hashes = sorted(xxh64_intdigest(w) for w in (words & lexicon or words))
