@@ -91,6 +91,10 @@ def estimator(name: str, n_rows: int | None = None, max_iter: int = 100, max_dep
             bootstrap=True,
             maxDepth=max_depth,
             seed=seed,
+            # Else every level walks each row down all trees from their roots again. The lineage has
+            # a step for each level only, so that it needs no checkpoints.
+            cacheNodeIds=True,
+            checkpointInterval=-1,
         )
     if name == "logistic_regression":
         if not n_rows:

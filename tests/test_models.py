@@ -141,3 +141,7 @@ def test_reruns_with_the_same_seed_agree(planted):
     assert joined.count() == planted.count()
     assert joined.where("a <> b").count() == 0
     assert all(r["pa"] == r["pb"] for r in joined.select("pa", "pb").collect())
+
+
+def test_forest_keeps_the_node_that_each_row_has_reached(spark):
+    assert models.estimator("random_forest").getCacheNodeIds()
