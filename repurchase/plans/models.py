@@ -113,8 +113,8 @@ def estimator(name: str, n_rows: int | None = None, max_iter: int = 100, max_dep
     raise KeyError(f"unknown model {name!r}; expected one of {MODEL_ORDER}")
 
 
-def balanced(rows: DataFrame, partitions: int = config.FIT_PARTITIONS) -> DataFrame:
-    """Rows spread over ``partitions`` by customer key, sorted inside each.
+def balanced(rows: DataFrame, partitions: int = config.FIT_PARTITIONS, order: Sequence[str] = ()) -> DataFrame:
+    """Rows spread over ``partitions`` by customer key, sorted inside each by ``order``, then by the key.
 
     Adaptive execution may pack a small training table into one partition,
     which would run every iteration of an MLlib fit as a single task. A seeded
@@ -123,12 +123,16 @@ def balanced(rows: DataFrame, partitions: int = config.FIT_PARTITIONS) -> DataFr
     """
     if "contact_key" not in rows.columns:
         return rows
-    return rows.repartition(partitions, "contact_key").sortWithinPartitions("contact_key")
+    return rows.repartition(partitions, "contact_key").sortWithinPartitions(*order, "contact_key")
 
 
 def fit(name: str, train: DataFrame, features: Sequence[str], **kwargs) -> PipelineModel:
-    """Assemble ``features`` and fit the named model on ``train``."""
-    train = balanced(train).persist()
+    """Assemble ``features`` and fit the named model on ``train``.
+
+    A forest gets customers with like features one after another: they reach the same nodes of its
+    trees, whose statistics are then still in the processor's cache.
+    """
+    train = balanced(train, order=features if name == "random_forest" else ()).persist()
     try:
         counts = require_two_classes(train, "training part")
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")

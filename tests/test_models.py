@@ -145,3 +145,11 @@ def test_reruns_with_the_same_seed_agree(planted):
 
 def test_forest_keeps_the_node_that_each_row_has_reached(spark):
     assert models.estimator("random_forest").getCacheNodeIds()
+
+
+def test_rows_of_each_partition_lie_by_features(spark):
+    rows = spark.range(400).selectExpr("cast(id as string) contact_key", "cast(id * 7919 % 13 as int) gap")
+    parts = models.balanced(rows, 4, order=["gap"]).rdd.glom().collect()
+    assert len(parts) == 4 and sum(map(len, parts)) == 400
+    for part in parts:
+        assert [(r["gap"], r["contact_key"]) for r in part] == sorted((r["gap"], r["contact_key"]) for r in part)
