@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
@@ -215,11 +216,12 @@ def cross_validate(
     features: Sequence[str] = config.COMPAT_FEATURES,
     models: Sequence[str] = MODEL_ORDER,
     n_folds: int = config.N_FOLDS,
+    parallel_fits: int = 4,
     **kwargs,
 ) -> DataFrame:
     """Accuracy of each model on each held-out fold of the train part.
 
-    Returns one row per model and fold with the fold accuracy, the model's
+    The fits don't depend on each other, so ``parallel_fits`` run at once. Returns one row per model and fold with the fold accuracy, the model's
     mean over folds and ``best`` on the model with the highest mean (a tie
     goes to the earlier model in ``models``).
     """
@@ -230,11 +232,13 @@ def cross_validate(
         if not sizes.get(fold):
             raise ValueError(f"fold {fold} is empty")
         require_two_classes(train.where(F.col("fold") == fold), f"fold {fold}")
-    results = []
-    for name in models:
-        for fold in range(n_folds):
-            model = fit(name, train.where(F.col("fold") != fold), features, **kwargs)
-            results.append((name, fold, float(accuracy(model, train.where(F.col("fold") == fold)))))
+
+    def fold_accuracy(name: str, fold: int) -> tuple[str, int, float]:
+        model = fit(name, train.where(F.col("fold") != fold), features, **kwargs)
+        return name, fold, float(accuracy(model, train.where(F.col("fold") == fold)))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
+        results = list(pool.map(fold_accuracy, *zip(*[(name, fold) for name in models for fold in range(n_folds)])))
     train.unpersist()
     means = {name: sum(a for m, _, a in results if m == name) / n_folds for name in models}
     best = max(models, key=lambda m: (means[m], -list(models).index(m)))

@@ -153,3 +153,8 @@ def test_rows_of_each_partition_lie_by_features(spark):
     assert len(parts) == 4 and sum(map(len, parts)) == 400
     for part in parts:
         assert [(r["gap"], r["contact_key"]) for r in part] == sorted((r["gap"], r["contact_key"]) for r in part)
+
+
+def test_folds_fitted_at_once_score_as_one_by_one(planted):
+    one, several = (models.cross_validate(planted, models=("naive_bayes", "random_forest"), max_depth=3, parallel_fits=n).collect() for n in (1, 4))
+    assert one == several and len(one) == 6
